@@ -9,19 +9,34 @@ the November 2025 review: baseline ISO week 2025-W47 against current week
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropscope.model import DEFAULT_MEASURES, REVENUE_ONLY, SEGMENT_KEYS, Periods
+from dropscope.functions.calendar import iso_weekday
+from dropscope.functions.frames import one_row, semi_join_on
+from dropscope.model import DEFAULT_MEASURES, REVENUE_ONLY, SALES_COLUMNS, SALES_SCHEMA, SEGMENT_KEYS, Periods
+from dropscope.operators import checks
 from dropscope.operators import compare as cmp
 from dropscope.operators import drill
+from dropscope.operators import estimate as est
+from dropscope.operators import prepare as prep
 from dropscope.plans import analysis as an
+from dropscope.plans import backtest, loading
+from dropscope.session import scratch_path
+from dropscope.sources import csv_feed, tables, upsert
 from dropscope.sources.tables import table_scan
 
 # The review compares ISO week 47 (baseline) with week 48 (current) of 2025.
 REVIEW = Periods("week", "2025-W47", "2025-W48")
 # Segment named for the focused totals and filters.
 FOCUS = {"region": "Harbourside", "category": "Fresh Produce"}
+# What-if shock: Eastmoor x Drinks in the current week.
+SHOCK = {"region": "Eastmoor", "category": "Drinks", "week": "2025-W48"}
+# The feed's span (ISO weeks 45 to 48 of 2025) and its shifts.
+SPAN_START, SPAN_DAYS = dt.date(2025, 11, 3), 28
+SHIFTS = ("early", "mid", "late")
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +147,323 @@ def worst_segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows of Harbourside x Fresh Produce in the current week."""
     return drill.segment_filter(sales(spark, data_dir), {**FOCUS, "week": REVIEW.current})
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and exact number of distinct stores."""
+    return checks.table_profile(sales(spark, data_dir), {"distinct_stores": "store_id"})
+
+
+def stability_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every segment within +-15 % except Harbourside x Fresh Produce, expected at -50 % to -30 %."""
+    cmp_df = cmp.compare(sales(spark, data_dir), SEGMENT_KEYS, REVIEW, REVENUE_ONLY)
+    expected = {(FOCUS["region"], FOCUS["category"]): (-50.0, -30.0)}
+    return checks.stability_check(cmp_df, SEGMENT_KEYS, 15.0, expected)
+
+
+def weekday_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ISO weekday of the baseline week against the same weekday of the current week, worst segment."""
+    df = sales(spark, data_dir)
+    out = drill.drilldown(df, iso_weekday(F.col("sale_date")), SEGMENT_KEYS, REVIEW, REVENUE_ONLY, name="weekday")
+    return (out.where(F.col("weekday").isNotNull()).orderBy("weekday")
+            .select(F.col("weekday").cast("int"), "w1_revenue", "w2_revenue", "revenue_pct_change"))
+
+
+def drop_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's and product's share of the worst segment's revenue change."""
+    members = drill.member_sums(sales(spark, data_dir), ["store_id", "product_name"], SEGMENT_KEYS, REVIEW,
+                                REVENUE_ONLY)
+    seg = cmp.with_changes(cmp.rollup_sums(members.where(F.col("level") == "store_id"), SEGMENT_KEYS, REVENUE_ONLY),
+                           REVENUE_ONLY)
+    worst = cmp.worst_segment(seg, SEGMENT_KEYS)
+    rows = cmp.with_changes(semi_join_on(members, worst, SEGMENT_KEYS, chosen_is_tiny=True), REVENUE_ONLY)
+    level = F.when(F.col("level") == "store_id", F.lit("store")).otherwise(F.lit("product"))
+    return (drill.contribution(rows.select(level.alias("level"), "member", "w1_revenue", "w2_revenue"))
+            .select("level", "member", "w1_revenue", "w2_revenue", "delta", "share"))
+
+
+def master_region_wow_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment comparison with each store's region taken from the store master.
+
+    Facts are summed per (store, category) first; only that small table is
+    joined to the store master, so the flagship store's skew never reaches a join.
+    """
+    per_store = cmp.period_sums(sales(spark, data_dir), ["store_id", "category"], REVIEW)
+    placed = prep.master_attribute(per_store, table(spark, data_dir, "outlets"), "store_id", "region")
+    ranked = cmp.drop_rank(cmp.with_changes(cmp.rollup_sums(placed, SEGMENT_KEYS)))
+    return ranked.select(*WOW_COLUMNS, "drop_rank")
+
+
+def current_state_wow_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment comparison over the current version of each transaction only."""
+    return wow_change_on(prep.current_versions(sales(spark, data_dir)))
+
+
+def weekly_change_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue change against the previous ISO week for every segment, weeks 46 to 48."""
+    return cmp.weekly_change_series(sales(spark, data_dir), SEGMENT_KEYS, ("2025-W46", "2025-W47", "2025-W48"))
+
+
+def all_segment_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-level comparison for every segment, ranked within its segment."""
+    keys = [*SEGMENT_KEYS, "store_id"]
+    ranked = cmp.ranked_within(cmp.compare(sales(spark, data_dir), keys, REVIEW), SEGMENT_KEYS, "rank_in_segment")
+    return ranked.select(*keys, *cmp.comparison_columns(), "rank_in_segment")
+
+
+def top_drops_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three categories with the steepest revenue fall in each region."""
+    cmp_df = cmp.compare(sales(spark, data_dir), SEGMENT_KEYS, REVIEW, REVENUE_ONLY)
+    return cmp.top_per_group(cmp_df, ["region"], "category", 3).select(
+        "region", F.col("position").cast("int"), "category", "revenue_pct_change")
+
+
+def change_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue change for every subset of region, category and shift, with subtotals."""
+    out = cmp.change_cube(sales(spark, data_dir), ("region", "category", "shift"), REVIEW)
+    return out.select("dims", "region", "category", "shift", "w1_revenue", "w2_revenue", "revenue_pct_change")
+
+
+def iterative_root_cause_descent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region, category, store, product: follow the worst-falling member while the fall is anomalous."""
+    return drill.descent(sales(spark, data_dir), ("region", "category", "store_id", "product_name"), REVIEW)
+
+
+def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct stores and products per segment."""
+    return est.approx_distinct_members(sales(spark, data_dir))
+
+
+def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of store-level change per segment."""
+    stores = cmp.compare(sales(spark, data_dir), [*SEGMENT_KEYS, "store_id"], REVIEW, REVENUE_ONLY)
+    return est.approx_change_quantiles(stores, SEGMENT_KEYS)
+
+
+def sampled_wow_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment revenue change estimated from a 10 % hash sample of the rows."""
+    return est.sampled_wow_estimate(sales(spark, data_dir), SEGMENT_KEYS, REVIEW, fraction=0.1)
+
+
+def drop_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the worst segment's fall stands out from normal week-to-week variation."""
+    return est.drop_significance(sales(spark, data_dir), SEGMENT_KEYS, REVIEW, ("2025-W46", "2025-W47"))
+
+
+def store_format_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparison per store format inside the worst segment, formats from the store master."""
+    df = sales(spark, data_dir)
+    fine = cmp.period_sums(df, [*SEGMENT_KEYS, "store_id"], REVIEW)
+    worst = cmp.worst_segment(cmp.with_changes(cmp.rollup_sums(fine, SEGMENT_KEYS)), SEGMENT_KEYS)
+    stores = semi_join_on(fine, worst, SEGMENT_KEYS, chosen_is_tiny=True)
+    formatted = prep.master_attribute(stores, table(spark, data_dir, "outlets"), "store_id", "store_format")
+    return (cmp.with_changes(cmp.rollup_sums(formatted, ["store_format"]))
+            .select("store_format", *cmp.comparison_columns()))
+
+
+def date_period_wow_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment comparison with periods from sale dates (weeks of 17 and 24 November 2025)."""
+    labelled = prep.period_label(sales(spark, data_dir), "sale_date", dt.date(2025, 11, 17), 7)
+    return wow_change_on(labelled, Periods("period", "Week_1", "Week_2"))
+
+
+def period_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows labelled Week_1 / Week_2 from their date, others dropped."""
+    return prep.period_label(sales(spark, data_dir), "sale_date", dt.date(2025, 11, 17), 7)
+
+
+def derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue recomputed as units x price and cost as 35 % of it, per distinct record."""
+    out = prep.derived_measures(prep.distinct_records(sales(spark, data_dir)))
+    return out.select("txn_id", "batch_id", "revenue_calc", "cost_calc")
+
+
+def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List price of each distinct record from the catalog, with the lookup status."""
+    out = prep.price_lookup(prep.distinct_records(sales(spark, data_dir)), table(spark, data_dir, "catalog"))
+    return out.select("txn_id", "batch_id", "list_price", "price_status")
+
+
+def dimension_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date of November 2025 x store x catalog product x shift."""
+    stores = table(spark, data_dir, "outlets").select("region", "store_id")
+    products = table(spark, data_dir, "catalog").select("category", "product_name").distinct()
+    grid = prep.dimension_grid(spark, SPAN_START, SPAN_DAYS, stores, products, SHIFTS)
+    return grid.select("sale_date", "region", "store_id", "category", "product_name", "shift")
+
+
+def feed_completeness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open store-day-shift slots in November 2025 with no sales record."""
+    return checks.feed_completeness_gaps(sales(spark, data_dir), table(spark, data_dir, "outlets"),
+                                         SPAN_START, SPAN_DAYS, SHIFTS)
+
+
+def segment_shock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What-if: Eastmoor x Drinks loses 40 % +- 5 % of its units in week 48 (seed 42)."""
+    return prep.segment_shock(sales(spark, data_dir), SHOCK, rate=0.40, jitter=0.05, seed=42)
+
+
+def shock_determinism_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same seeded shock on two differently partitioned copies gives identical rows."""
+    df = sales(spark, data_dir)
+    a = prep.segment_shock(df.repartition(7), SHOCK, 0.40, 0.05, seed=7)
+    b = prep.segment_shock(df.repartition(3, "store_id"), SHOCK, 0.40, 0.05, seed=7)
+    counted = df.agg(F.count_if(prep.shocked_rows(df, SHOCK)).alias("shocked_rows"))
+    differing = checks.multiset_diff(a, b).agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("differing_rows"))
+    return one_row(counted, differing)
+
+
+def drop_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each what-if scenario, shock its segment and check the detector finds it."""
+    return backtest.drop_backtest(sales(spark, data_dir), table(spark, data_dir, "drop_scenarios"))
+
+
+def price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose price, revenue or cost disagree with the catalog or each other."""
+    return checks.price_mismatches(sales(spark, data_dir), table(spark, data_dir, "catalog"))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store codes and products the store master or catalog does not know."""
+    return checks.orphan_references(sales(spark, data_dir), table(spark, data_dir, "outlets"),
+                                    table(spark, data_dir, "catalog"))
+
+
+def contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table against its data contract, one row per rule."""
+    df = sales(spark, data_dir)
+    allowed = {
+        "week": ["2025-W45", "2025-W46", "2025-W47", "2025-W48"],
+        "region": table(spark, data_dir, "outlets").select("region"),
+        "category": table(spark, data_dir, "catalog").select("category"),
+        "shift": list(SHIFTS),
+    }
+    rules = {"units_at_least_1": F.col("units_sold") < 1, "revenue_positive": F.col("revenue") <= 0}
+    return checks.contract_check(spark, df, SALES_COLUMNS, allowed, rules)
+
+
+def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records delivered more than once in the same batch."""
+    return checks.exact_duplicate_rows(sales(spark, data_dir))
+
+
+def txn_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions delivered in several batches and whether the amounts changed."""
+    return checks.version_conflicts(sales(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale date, records and revenue that arrived after their week closed."""
+    return checks.late_arrivals(sales(spark, data_dir))
+
+
+def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores under several regions and products under several categories."""
+    return checks.hierarchy_conflicts(sales(spark, data_dir))
+
+
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split records into a clean and a quarantine table; return the quarantined records.
+
+    Both tables are written under the session's checkpoint folder; the clean
+    and quarantined row counts are checked to add up to the input's.
+    """
+    df = sales(spark, data_dir)
+    out = scratch_path(spark, "quarantine")
+    tagged = checks.quarantine_reason(df, table(spark, data_dir, "outlets"), SALES_COLUMNS)
+    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/clean")
+    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantined")
+    clean = spark.read.parquet(f"{out}/clean")
+    held = spark.read.parquet(f"{out}/quarantined")
+    counts = one_row(clean.agg(F.count(F.lit(1)).alias("clean")), held.agg(F.count(F.lit(1)).alias("held")),
+                     df.agg(F.count(F.lit(1)).alias("input"))).first()
+    if counts["clean"] + counts["held"] != counts["input"]:
+        raise ValueError(f"quarantine split lost rows: {counts}")
+    return checks.quarantine_summary(held)
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV files that are valid in every line, parsed."""
+    return csv_feed.csv_scan(table(spark, data_dir, "feed_lines"))
+
+
+def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: header validity and line counts."""
+    return csv_feed.file_audit(table(spark, data_dir, "feed_lines"))
+
+
+def _load_paths(spark: SparkSession, purpose: str) -> loading.LoadPaths:
+    root = scratch_path(spark, purpose)
+    return loading.LoadPaths(f"{root}/sales", f"{root}/quarantine", f"{root}/staging")
+
+
+def sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered CSV files into a typed, numbered sales table and return it."""
+    src = f"{data_dir.rstrip('/')}/feed_lines.parquet"
+    return loading.load_sales_csv(spark, table_scan(spark, src), _load_paths(spark, "csv-load"), (src,))
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered CSV files, analyse the loaded sales and return the findings row."""
+    src = f"{data_dir.rstrip('/')}/feed_lines.parquet"
+    paths = _load_paths(spark, "end-to-end")
+    results = paths.table.rsplit("/", 1)[0] + "/results"
+    return loading.end_to_end_run(spark, table_scan(spark, src), paths, results, REVIEW, (src,))
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the sales table as CSV and return the files read back with its schema."""
+    src = f"{data_dir.rstrip('/')}/pos_transactions.parquet"
+    out = scratch_path(spark, "csv-export") + "/sales_csv"
+    tables.csv_sink(table_scan(spark, src), out, (src,))
+    return tables.csv_read(spark, out, SALES_SCHEMA)
+
+
+def csv_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the sales table that do not survive a CSV export and re-read unchanged."""
+    src = f"{data_dir.rstrip('/')}/pos_transactions.parquet"
+    out = scratch_path(spark, "csv-roundtrip") + "/sales_csv"
+    df = table_scan(spark, src)
+    tables.csv_sink(df, out, (src,))
+    return checks.multiset_diff(df, tables.csv_read(spark, out, SALES_SCHEMA), ("source_only", "copy_only"))
+
+
+def partitioned_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the sales table partitioned by week; returns the stored table."""
+    src = f"{data_dir.rstrip('/')}/pos_transactions.parquet"
+    out = scratch_path(spark, "sales-table") + "/sales"
+    df = table_scan(spark, src)
+    tables.table_replace(df, out, ["week"], ["region", "category", "store_id"], (src,))
+    return tables.read_back(spark, out, df.schema)
+
+
+def load_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales table as partitioned_table_write does, then report count and columns."""
+    src = f"{data_dir.rstrip('/')}/pos_transactions.parquet"
+    out = scratch_path(spark, "sales-verify") + "/sales"
+    df = table_scan(spark, src)
+    tables.table_replace(df, out, ["week"], ["region", "category", "store_id"], (src,))
+    return tables.load_verify(spark, out, df.schema, expected_rows=df.count())
+
+
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales row numbered 1..N by arrival (received_at, txn_id, batch_id)."""
+    scratch_path(spark, "ids")
+    return prep.surrogate_key(sales(spark, data_dir), ["received_at", "txn_id", "batch_id"], "id")
+
+
+# Cut-offs of the successive merge runs: one per week of arrivals, then the rest.
+UPSERT_RUNS = (dt.datetime(2025, 11, 10), dt.datetime(2025, 11, 17), dt.datetime(2025, 11, 24),
+               dt.datetime(2025, 12, 1), None)
+
+
+def transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered batches run by run into a current-state table keyed by txn_id."""
+    df = sales(spark, data_dir)
+    target = scratch_path(spark, "current-state")
+    for until in UPSERT_RUNS:
+        upsert.upsert_run(spark, df, target, until)
+    # A repeated run finds every batch applied and changes nothing.
+    upsert.upsert_run(spark, df, target, None)
+    return upsert.latest_state(spark, target, df.schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,3 +24,115 @@ def table_scan(spark: SparkSession, path: str, schema: StructType | None = None)
         if _is_missing(err):
             raise FileNotFoundError(f"no table at {path}") from err
         raise
+
+
+def _same_path(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        p = p[len("file:"):] if p.startswith("file:") else p
+        return "/" + "/".join(x for x in p.split("/") if x and x != ".")
+    return norm(a) == norm(b)
+
+
+def refuse_overwrite_of_source(target: str, sources: Sequence[str]) -> None:
+    """Raise before anything is written when the target is one of the inputs."""
+    for s in sources:
+        if _same_path(target, s):
+            raise ValueError(f"refusing to overwrite {target}: it is also an input of this write")
+
+
+def table_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
+                  sources: Sequence[str] = ()) -> None:
+    """Full refresh of a Parquet table: writing the same input twice gives the same table.
+
+    Rows are range-partitioned on the partition and sort columns (Spark samples
+    balanced bounds, so a hot partition value is split over several tasks),
+    then sorted within each task, so every file covers a narrow key range and
+    its min/max statistics let filters skip it. A null partition value is
+    written to a partition of its own. Refuses to overwrite one of ``sources``.
+    """
+    refuse_overwrite_of_source(path, sources)
+    order = [*partition_by, *sort_by]
+    laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
+    writer = laid_out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a stored table with the schema it was written from, columns in that order."""
+    return table_scan(spark, path, schema).select(*schema.fieldNames())
+
+
+def load_verify(spark: SparkSession, path: str, schema: StructType,
+                expected_rows: int | None = None) -> DataFrame:
+    """Post-load check: stored row count and each stored column's position, name and type.
+
+    Runs one count over the stored table. Raises when the stored columns or
+    types differ from ``schema`` or the count differs from ``expected_rows``.
+    """
+    stored = table_scan(spark, path)
+    stored_types = {f.name: f.dataType.simpleString() for f in stored.schema.fields}
+    for f in schema.fields:
+        if stored_types.get(f.name) != f.dataType.simpleString():
+            raise ValueError(f"stored column {f.name} is {stored_types.get(f.name)}, "
+                             f"expected {f.dataType.simpleString()}")
+    rows = stored.count()
+    if expected_rows is not None and rows != expected_rows:
+        raise ValueError(f"stored {rows} rows, expected {expected_rows}")
+    meta = [(i + 1, f.name, f.dataType.simpleString(), rows) for i, f in enumerate(schema.fields)]
+    return spark.createDataFrame(meta, "position int, column_name string, data_type string, row_count bigint")
+
+
+# CSV options that make text round-trip exactly: no trimming, empty strings
+# written as "" and nulls as empty fields, six fraction digits for timestamps.
+CSV_OPTIONS = {
+    "header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "", "emptyValue": '""', "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "multiLine": "true",
+}
+
+
+def csv_sink(df: DataFrame, path: str, sources: Sequence[str] = ()) -> None:
+    """Write CSV files with one header line, replacing earlier output in ``path``.
+
+    Missing directories are created. Nulls become empty fields, empty strings
+    are written as "", and fields with commas, quotes, line breaks or edge
+    spaces are quoted with inner quotes doubled.
+    """
+    refuse_overwrite_of_source(path, sources)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+
+
+def csv_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files written by ``csv_sink`` back with the table's schema, by header name."""
+    try:
+        return (spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
+                .option("mode", "FAILFAST").csv(path))
+    except AnalysisException as err:
+        if _is_missing(err):
+            raise FileNotFoundError(f"no CSV files at {path}") from err
+        raise
+
+
+def refresh_partitions(spark: SparkSession, delivery: DataFrame, path: str, partition_col: str,
+                       staging: str, sort_by: Sequence[str] = ()) -> None:
+    """Merge a later delivery into a partitioned table, rewriting only the affected partitions.
+
+    Each partition whose value occurs in the delivery is rebuilt from its old
+    rows plus the new ones; other partitions' files are not touched (dynamic
+    partition overwrite). The merged partitions are staged first, because a
+    job must not overwrite files it is still reading.
+    """
+    schema = delivery.schema
+    current = read_back(spark, path, schema)
+    touched = delivery.select(partition_col).distinct()
+    old_rows = current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
+    merged = old_rows.unionByName(delivery)
+    order = [partition_col, *sort_by]
+    merged.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite") \
+        .partitionBy(partition_col).parquet(staging)
+    staged = read_back(spark, staging, schema)
+    (staged.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
