@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -84,11 +85,13 @@ def load_verify(spark: SparkSession, path: str, schema: StructType,
     return spark.createDataFrame(meta, "position int, column_name string, data_type string, row_count bigint")
 
 
-# CSV options that make text round-trip exactly: no trimming, empty strings
-# written as "" and nulls as empty fields, six fraction digits for timestamps.
+# CSV options that make text round-trip exactly: no trimming, nulls as empty
+# unquoted fields, six fraction digits for timestamps. Values with commas,
+# quotes or line breaks are quoted; an empty string is written as "" (and read
+# back as an empty string, while an empty unquoted field reads as null).
 CSV_OPTIONS = {
     "header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "", "emptyValue": '""', "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "nullValue": "", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "multiLine": "true",
 }
@@ -98,22 +101,31 @@ def csv_sink(df: DataFrame, path: str, sources: Sequence[str] = ()) -> None:
     """Write CSV files with one header line, replacing earlier output in ``path``.
 
     Missing directories are created. Nulls become empty fields, empty strings
-    are written as "", and fields with commas, quotes, line breaks or edge
-    spaces are quoted with inner quotes doubled.
+    are written as "", values with commas, quotes or line breaks are quoted with
+    inner quotes doubled, and edge spaces are kept, so every value reads back
+    unchanged with ``csv_read``.
     """
     refuse_overwrite_of_source(path, sources)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+
+
+# Spark's reader turns a quoted empty field into its null value; reading it as
+# this private-use character first keeps empty strings apart from nulls.
+_EMPTY_MARK = "\ue000"
 
 
 def csv_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files written by ``csv_sink`` back with the table's schema, by header name."""
     try:
-        return (spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
-                .option("mode", "FAILFAST").csv(path))
+        raw = (spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
+               .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
     except AnalysisException as err:
         if _is_missing(err):
             raise FileNotFoundError(f"no CSV files at {path}") from err
         raise
+    strings = {f.name for f in schema.fields if f.dataType.simpleString() == "string"}
+    return raw.select(*[F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c)
+                        if c in strings else F.col(c) for c in schema.fieldNames()])
 
 
 def refresh_partitions(spark: SparkSession, delivery: DataFrame, path: str, partition_col: str,
