@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dropscope.model import ANOMALY_THRESHOLD, DEFAULT_MEASURES, REVENUE_ONLY, SEGMENT_KEYS, Measures, Periods
-from dropscope.operators.compare import CHANGE, comparison_columns, overall_kpi, period_sums, with_changes
+from dropscope.model import ANOMALY_THRESHOLD, DEFAULT_MEASURES, SEGMENT_KEYS, Measures, Periods
+from dropscope.operators.compare import comparison_columns, overall_kpi, period_sums, with_changes
 from dropscope.sources.tables import table_scan
 
 
@@ -96,6 +96,3 @@ def current_alerts(result: DataFrame, threshold: float = ANOMALY_THRESHOLD,
     """Groups whose rounded revenue change is strictly below the threshold."""
     return result.where(F.col("revenue_pct_change") < F.lit(threshold)).select(*keys, "revenue_pct_change")
 
-
-__all__ = ["running_kpi", "running_comparison", "publish", "finalize_comparison", "alert_tracker",
-           "current_alerts", "CHANGE", "REVENUE_ONLY"]
