@@ -27,8 +27,9 @@ from dropscope.model import CSV_COLUMNS
 # A whole line of well-formed fields: quoted ("..." with "" inside) or bare.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _LINE_OK = f"^{_FIELD}(?:,{_FIELD})*+$"
-# A comma is a separator when an even number of quotes follows it.
-_SPLIT = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# One field with the comma before it. Matching over "," + line makes every
+# match non-empty, so empty fields are found too, in one linear pass.
+_NEXT_FIELD = f",({_FIELD})"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _INTEGER = r"^-?[0-9]+$"
 _MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
@@ -46,8 +47,8 @@ def clean_line(line: Column, line_no: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a CSV line, unquoted, as an array of strings."""
-    raw = F.split(line, _SPLIT, -1)
+    """Fields of a well-formed CSV line, unquoted, as an array of strings."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
@@ -77,8 +78,10 @@ def parsed_lines(lines: DataFrame, required: Sequence[str] = CSV_COLUMNS) -> Dat
     body = lines.where(F.col("line_no") > 1).select("file_name", "line_no", text.alias("_text"))
     hdr = headers(lines, required)
     joined = body.join(hdr, "file_name", "left")
-    fields = split_fields(F.col("_text"))
-    joined = joined.withColumn("_fields", fields).withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
+    # The split is computed once per line: a generator is a boundary filters are
+    # not pushed through, so later uses of the fields do not repeat the regex.
+    fields = F.explode(F.array(split_fields(F.col("_text")))).alias("_fields")
+    joined = joined.select("*", fields).withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
 
     def raw(name: str) -> Column:
         return F.try_element_at(F.col("_fields"), F.array_position(F.col("names"), F.lit(name)).cast("int"))
