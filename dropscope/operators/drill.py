@@ -2,9 +2,9 @@
 
 Drill-downs never scan the facts twice. The facts are summed once at the
 segment x member grain (grouping sets when several member dimensions are
-wanted); the segment totals that pick the worst segment are rolled up from that
-small table, and the worst segment (one row, so a proven broadcast bound) is
-semi-joined back onto it. Spark reuses the one shuffle for both uses.
+wanted) and that small aggregate is checkpointed; the segment totals that pick
+the worst segment are rolled up from it, and the worst segment (one row, so a
+proven broadcast bound) is semi-joined back onto it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropscope.functions.frames import semi_join_on
+from dropscope.session import materialize
 from dropscope.model import (ANOMALY_THRESHOLD, DEFAULT_MEASURES, REVENUE_ONLY, SEGMENT_KEYS,
                              Measures, Periods)
 from dropscope.operators.compare import (CHANGE, comparison_columns, period_sums, rollup_sums,
@@ -68,7 +69,7 @@ def drilldown(df: DataFrame, by: str | Column, keys: Sequence[str] = SEGMENT_KEY
     when no segment has a non-null change.
     """
     col, label = _member(by, name)
-    fine = period_sums(df.withColumn(label, col), [*keys, label], periods, measures)
+    fine = materialize(period_sums(df.withColumn(label, col), [*keys, label], periods, measures))
     worst = worst_segment(with_changes(rollup_sums(fine, keys, measures), measures), keys)
     rows = semi_join_on(fine, worst, keys, chosen_is_tiny=True)
     return with_changes(rows, measures).select(label, *comparison_columns(measures), CHANGE)
@@ -80,7 +81,8 @@ def member_sums(df: DataFrame, members: Sequence[str], keys: Sequence[str] = SEG
 
     Grouping sets sum each ``keys + [member]`` combination in one aggregation;
     ``level`` names the dimension and ``member`` holds its value (null is a
-    member of its own, told apart from the other sets' placeholders).
+    member of its own, told apart from the other sets' placeholders); ``_rows``
+    counts the fact rows behind each member.
     """
     period = F.col(periods.column)
     aggs = []
@@ -89,13 +91,13 @@ def member_sums(df: DataFrame, members: Sequence[str], keys: Sequence[str] = SEG
         aggs.append(F.sum(F.when(period == F.lit(periods.current), F.col(m.column))).alias(f"w2_{m.alias}"))
     sets = [[*keys, m] for m in members]
     grouped = df.groupingSets(sets, *keys, *members).agg(
-        *aggs, *[F.grouping(m).alias(f"_g_{m}") for m in members])
+        *aggs, F.count(F.lit(1)).alias("_rows"), *[F.grouping(m).alias(f"_g_{m}") for m in members])
     level = reduce(lambda acc, m: acc.when(F.col(f"_g_{m}") == 0, F.lit(m)),
                    members[1:], F.when(F.col(f"_g_{members[0]}") == 0, F.lit(members[0])))
     member = reduce(lambda acc, m: acc.when(F.col(f"_g_{m}") == 0, F.col(m).cast("string")),
                     members[1:], F.when(F.col(f"_g_{members[0]}") == 0, F.col(members[0]).cast("string")))
     sums = [f"{w}_{m.alias}" for m in measures.items for w in ("w1", "w2")]
-    return grouped.select(*keys, level.alias("level"), member.alias("member"), *sums)
+    return grouped.select(*keys, level.alias("level"), member.alias("member"), *sums, "_rows")
 
 
 def drill_uniformity(drill: DataFrame, level: str, threshold: float = ANOMALY_THRESHOLD,
@@ -149,7 +151,7 @@ def descent(df: DataFrame, dims: Sequence[str] = ("region", "category", "store_i
     members all have a null change ends the walk. All depths are planned
     lazily; the stop rule is a filter, not driver-side control flow.
     """
-    fine = period_sums(df, list(dims), periods, measures)
+    fine = materialize(period_sums(df, list(dims), periods, measures))
     kept = fine
     depths = []
     for d, dim in enumerate(dims, start=1):

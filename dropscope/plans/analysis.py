@@ -1,10 +1,10 @@
 """The whole detect, isolate, confirm analysis as one lazy plan.
 
 ``root_cause_analysis`` sums the facts once, with grouping sets over
-(segment, store) and (segment, product); the segment comparison, the worst
-segment, both drill-downs and the overall change all derive from that small
-aggregate. Only the per-period totals (which cover every period label) read the
-facts a second time, and they read three columns.
+(segment, store) and (segment, product), and checkpoints that small aggregate;
+the segment comparison, the worst segment, both drill-downs, the row count and
+the overall change all derive from it. Only the per-period totals, which cover
+every period label, read the facts a second time when they are asked for.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from dropscope.model import ANOMALY_THRESHOLD, DEFAULT_MEASURES, SEGMENT_KEYS, M
 from dropscope.operators.compare import (CHANGE, anomaly_flag, comparison_columns, drop_rank,
                                          overall_kpi, rollup_sums, with_changes, worst_segment)
 from dropscope.operators.drill import drill_uniformity, member_sums
+from dropscope.session import materialize
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,7 @@ class Analysis:
     comparison: DataFrame          # public wow_change columns plus ``_change``
     worst: DataFrame               # zero or one row: keys, revenue_pct_change, ``_change``
     drills: dict[str, DataFrame]   # member column -> comparison per member of the worst segment
+    rows: DataFrame                # one row: rows_analysed
 
     @property
     def weekly_summary(self) -> DataFrame:
@@ -81,17 +83,19 @@ def root_cause_analysis(df: DataFrame, keys: Sequence[str] = SEGMENT_KEYS,
                         periods: Periods = Periods(), measures: Measures = DEFAULT_MEASURES) -> Analysis:
     """Totals, segment comparison, worst segment and a drill-down per member column."""
     keys, drill_by = tuple(keys), tuple(drill_by)
-    members = member_sums(df, drill_by, keys, periods, measures)
+    members = materialize(member_sums(df, drill_by, keys, periods, measures))
     segment_sums = rollup_sums(members.where(F.col("level") == F.lit(drill_by[0])), keys, measures)
     comparison = drop_rank(with_changes(segment_sums, measures))
     worst = worst_segment(comparison, keys)
     chosen = semi_join_on(members, worst, keys, chosen_is_tiny=True)
     drills = {}
     for m in drill_by:
-        level_rows = chosen.where(F.col("level") == F.lit(m)).withColumnRenamed("member", m).drop("level")
+        level_rows = chosen.where(F.col("level") == F.lit(m)).withColumnRenamed("member", m).drop("level", "_rows")
         drills[m] = with_changes(level_rows, measures)
+    rows = members.where(F.col("level") == F.lit(drill_by[0])).agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows_analysed"))
     return Analysis(keys, drill_by, measures, overall_kpi(df, periods.column, measures), comparison,
-                    worst, drills)
+                    worst, drills, rows)
 
 
 def scope_of(worst_change: F.Column, store_verdict: F.Column, product_verdict: F.Column,
@@ -130,7 +134,7 @@ def findings_summary(analysis: Analysis, threshold: float = ANOMALY_THRESHOLD) -
     likely scope. No run time and no fixed prose.
     """
     primary = analysis.measures.primary
-    rows = analysis.overall_kpi.agg(F.sum("transaction_count").cast("bigint").alias("rows_analysed"))
+    rows = analysis.rows
     overall = analysis.comparison.agg(
         F.sum(f"w1_{primary.alias}").alias("_w1"), F.sum(f"w2_{primary.alias}").alias("_w2"))
     overall = overall.select(pct_change(F.coalesce("_w1", F.lit(0)), F.coalesce("_w2", F.lit(0)),

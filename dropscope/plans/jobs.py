@@ -24,7 +24,7 @@ from dropscope.operators import estimate as est
 from dropscope.operators import prepare as prep
 from dropscope.plans import analysis as an
 from dropscope.plans import backtest, loading
-from dropscope.session import scratch_path
+from dropscope.session import materialize, scratch_path
 from dropscope.sources import csv_feed, tables, upsert
 from dropscope.sources.tables import table_scan
 
@@ -171,12 +171,12 @@ def weekday_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's and product's share of the worst segment's revenue change."""
-    members = drill.member_sums(sales(spark, data_dir), ["store_id", "product_name"], SEGMENT_KEYS, REVIEW,
-                                REVENUE_ONLY)
+    members = materialize(drill.member_sums(sales(spark, data_dir), ["store_id", "product_name"], SEGMENT_KEYS,
+                                            REVIEW, REVENUE_ONLY))
     seg = cmp.with_changes(cmp.rollup_sums(members.where(F.col("level") == "store_id"), SEGMENT_KEYS, REVENUE_ONLY),
                            REVENUE_ONLY)
     worst = cmp.worst_segment(seg, SEGMENT_KEYS)
-    rows = cmp.with_changes(semi_join_on(members, worst, SEGMENT_KEYS, chosen_is_tiny=True), REVENUE_ONLY)
+    rows = cmp.with_changes(semi_join_on(members.drop("_rows"), worst, SEGMENT_KEYS, chosen_is_tiny=True), REVENUE_ONLY)
     level = F.when(F.col("level") == "store_id", F.lit("store")).otherwise(F.lit("product"))
     return (drill.contribution(rows.select(level.alias("level"), "member", "w1_revenue", "w2_revenue"))
             .select("level", "member", "w1_revenue", "w2_revenue", "delta", "share"))
@@ -253,7 +253,7 @@ def drop_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_format_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison per store format inside the worst segment, formats from the store master."""
     df = sales(spark, data_dir)
-    fine = cmp.period_sums(df, [*SEGMENT_KEYS, "store_id"], REVIEW)
+    fine = materialize(cmp.period_sums(df, [*SEGMENT_KEYS, "store_id"], REVIEW))
     worst = cmp.worst_segment(cmp.with_changes(cmp.rollup_sums(fine, SEGMENT_KEYS)), SEGMENT_KEYS)
     stores = semi_join_on(fine, worst, SEGMENT_KEYS, chosen_is_tiny=True)
     formatted = prep.master_attribute(stores, table(spark, data_dir, "outlets"), "store_id", "store_format")
