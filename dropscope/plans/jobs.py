@@ -196,7 +196,10 @@ def master_region_wow_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_state_wow_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment comparison over the current version of each transaction only."""
-    return wow_change_on(prep.current_versions(sales(spark, data_dir)))
+    # Only the columns the comparison reads travel through the shuffle by txn_id.
+    needed = sales(spark, data_dir).select("txn_id", "received_at", "week", "region", "category", "revenue",
+                                           "units_sold")
+    return wow_change_on(prep.current_versions(needed))
 
 
 def weekly_change_series(spark: SparkSession, data_dir: str) -> DataFrame:
