@@ -145,7 +145,10 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str | Column], name: str = "
     must be interchangeable, since their relative order is arbitrary.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    # A per-row tiebreaker lets the range bounds split even a run of identical
+    # keys (say, a large group of copies) over several tasks.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = tied.repartitionByRange(*cols, F.col("_tie")).sortWithinPartitions(*cols, F.col("_tie"))
     local = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - (F.spark_partition_id().cast("bigint") * F.lit(1 << 33)))
     if checkpoint:

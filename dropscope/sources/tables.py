@@ -45,21 +45,32 @@ def table_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (), so
                   sources: Sequence[str] = ()) -> None:
     """Full refresh of a Parquet table: writing the same input twice gives the same table.
 
-    Rows are range-partitioned on the partition and sort columns (Spark samples
-    balanced bounds, so a hot partition value is split over several tasks),
-    then sorted within each task, so every file covers a narrow key range and
+    Rows are range-partitioned on the partition and sort columns plus a per-row
+    tiebreaker (Spark samples balanced bounds, so even one hot key value is
+    split over several tasks), then sorted within each task, so every file covers a narrow key range and
     its min/max statistics let filters skip it. A null partition value is
     written to a partition of its own. Refuses to overwrite one of ``sources``.
     """
     refuse_overwrite_of_source(path, sources)
     order = [*partition_by, *sort_by]
-    laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
+    laid_out = _ranged(df, order) if order else df
     writer = laid_out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def _ranged(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Range-partition on ``order`` plus a per-row tiebreaker, then sort each task by ``order``.
+
+    The tiebreaker lets Spark's sampled bounds split one hot key value (a
+    flagship store, a large group of copies) over several tasks.
+    """
+    tie = F.monotonically_increasing_id()
+    return (df.repartitionByRange(*[F.col(c) for c in order], tie)
+            .sortWithinPartitions(*order))
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table with the schema it was written from, columns in that order."""
     return table_scan(spark, path, schema).select(*schema.fieldNames())
@@ -143,8 +154,7 @@ def refresh_partitions(spark: SparkSession, delivery: DataFrame, path: str, part
     old_rows = current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
     merged = old_rows.unionByName(delivery)
     order = [partition_col, *sort_by]
-    merged.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite") \
-        .partitionBy(partition_col).parquet(staging)
+    _ranged(merged, order).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = read_back(spark, staging, schema)
-    (staged.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
+    (_ranged(staged, order).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
