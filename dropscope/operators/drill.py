@@ -1,4 +1,4 @@
-"""Isolate and confirm: filter a segment, drill into the worst one, judge its spread.
+"""Isolate and confirm: filter a segment, drill into the worst one, assess its spread.
 
 Drill-downs never scan the facts twice. The facts are summed once at the
 segment x member grain (grouping sets when several member dimensions are

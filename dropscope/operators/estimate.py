@@ -85,11 +85,11 @@ def drop_significance(df: DataFrame, keys: Sequence[str] = SEGMENT_KEYS, periods
                       history: Sequence[str] = ("2025-W46", "2025-W47"), alpha: float = 0.05) -> DataFrame:
     """Is the worst segment's fall unusual against normal week-to-week variation?
 
-    The reference distribution is every segment's week-over-week revenue change
+    The comparison set is every segment's week-over-week revenue change
     in the ``history`` weeks (each against its previous ISO week) plus the other
     segments' changes in the tested week. The worst segment of the tested week
     gets a z-score against that distribution and an empirical one-sided
-    p-value, (1 + reference changes at or below it) / (1 + n), and is
+    p-value, (1 + changes in the set at or below it) / (1 + n), and is
     significant when the p-value is at most ``alpha``. Everything runs on the
     segment x week totals; the windows below hold those, never facts.
     """
@@ -100,15 +100,15 @@ def drop_significance(df: DataFrame, keys: Sequence[str] = SEGMENT_KEYS, periods
               & F.col(CHANGE).isNotNull())
     series = series.withColumn("_tested", tested)
     series = series.withColumn("_observed", F.max(F.when(F.col("_tested"), F.col(CHANGE))).over(Window.partitionBy()))
-    reference = series.where(~F.col("_tested") & F.col(CHANGE).isNotNull())
-    stats = reference.agg(F.count(F.lit(1)).alias("reference_changes"), F.avg(CHANGE).alias("_mean"),
+    normal = series.where(~F.col("_tested") & F.col(CHANGE).isNotNull())
+    stats = normal.agg(F.count(F.lit(1)).alias("normal_changes"), F.avg(CHANGE).alias("_mean"),
                           F.stddev_samp(CHANGE).alias("_sd"),
                           F.count_if(F.col(CHANGE) <= F.col("_observed")).alias("_below"))
     worst = series.where(F.col("_tested")).select(*keys, "revenue_pct_change", F.col(CHANGE).alias("_obs"))
     row = one_row(worst, stats)
     z = (F.col("_obs") - F.col("_mean")) / F.col("_sd")
-    p = (F.col("_below") + F.lit(1)) / (F.col("reference_changes") + F.lit(1))
+    p = (F.col("_below") + F.lit(1)) / (F.col("normal_changes") + F.lit(1))
     return row.where(F.col("_obs").isNotNull()).select(
-        *keys, "revenue_pct_change", F.round("_mean", 2).alias("reference_mean"),
-        F.round("_sd", 2).alias("reference_std"), "reference_changes", F.round(z, 3).alias("z_score"),
+        *keys, "revenue_pct_change", F.round("_mean", 2).alias("normal_mean"),
+        F.round("_sd", 2).alias("normal_std"), "normal_changes", F.round(z, 3).alias("z_score"),
         F.round(p, 4).alias("p_value"), (p <= F.lit(alpha)).alias("significant"))
