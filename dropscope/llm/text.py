@@ -89,7 +89,11 @@ class Words:
         sizes = np.diff(self.first)
         room = np.maximum(sizes - n + 1, 0)
         at = np.repeat(self.first[:-1] - np.concatenate([[0], np.cumsum(room)[:-1]]), room) + np.arange(room.sum())
-        return at, mix(span_sums(self.hashes, at, at + n, _WORD_BASE))
+        return at, self.spans(at, at + n)
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the word sequences from ``starts`` up to ``ends``."""
+        return mix(span_sums(self.hashes, starts, ends, _WORD_BASE))
 
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """The index of the text that each word position belongs to."""
