@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropscope.llm.text import Words, slices, split_words, window_minima
+from dropscope.session import materialize
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
@@ -90,6 +91,18 @@ def parse(copied: dict[int, int], window: int) -> list[tuple[int, int, int]]:
     return factors
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """Documents whose whole text equals that of one with a smaller id: doc_id and that ``original``.
+
+    All they hold is copied from the original, so the parser needs to look at neither
+    their blocks nor, for their sake, at those of the original.
+    """
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two"))
+    first = keyed.groupBy("one", "two").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
+    return materialize(keyed.join(first.where("original < last"), ["one", "two"]).where("doc_id > original")
+                       .select("doc_id", "original").distinct())
+
+
 def factorized(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Parse each document and cut out what is copied from earlier text.
 
@@ -101,12 +114,13 @@ def factorized(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     compared with other documents, not with each other.
     """
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    by_id = texts.repartition("doc_id")
-    anchors = _anchors(texts, window)
+    by_id = texts.repartition("doc_id").join(_copies(texts), "doc_id", "left")
+    originals = by_id.where("original IS NULL").select("doc_id", "text")
+    anchors = _anchors(originals, window)
     shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low < high").select("anchor"))
     known = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    blocks = _blocks(by_id.join(known, "doc_id"), window)
+    blocks = _blocks(originals.join(known, "doc_id"), window)
     first = (blocks.groupBy("block").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
              .where("source < last").select("block", "source"))
     copied = (blocks.join(first, "block").where("doc_id > source").groupBy("doc_id")
@@ -122,14 +136,18 @@ def factorized(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
             again = at[again]
             cuts = np.searchsorted(again, words.first)
-            ids, starts, sources = (batch.column(c) for c in ("doc_id", "starts", "sources"))
+            ids, originals, starts, sources = (batch.column(c) for c in ("doc_id", "original", "starts", "sources"))
             removed, factors, left = [], [], []
             for k, text in enumerate(whole.cast(pa.large_binary()).to_pylist()):
                 own = text.split()
                 found = dict.fromkeys((again[cuts[k]:cuts[k + 1]] - words.first[k]).tolist(), ids[k].as_py())
                 if starts[k].is_valid:
                     found |= zip(starts[k].values.to_pylist(), sources[k].values.to_pylist())
-                factors.append(parse(found, window))
+                if originals[k].is_valid:
+                    found = {0: 0} if len(own) >= window else {}
+                    factors.append([(0, len(own), originals[k].as_py())] if found else [])
+                else:
+                    factors.append(parse(found, window))
                 if found:
                     kept, upto = [], 0
                     for start, length, _ in factors[-1]:
