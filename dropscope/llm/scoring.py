@@ -3,7 +3,7 @@
 Every word of the training texts is a customer in the word restaurant, seated at a
 table that serves this word. A new table asks the parent for its word: a speller
 that writes it letter by letter. The speller is itself a hierarchy of restaurants,
-one for each context of up to three letters; a context's parent is the context
+one for each context of up to two letters; a context's parent is the context
 without its first letter, so contexts that end alike share it. The root is uniform.
 
 Outcomes are the words of the training texts, and one more that stands for any other
@@ -39,6 +39,8 @@ STRENGTH = 5.0
 LETTER_DISCOUNT = 0.5
 
 SYMBOLS, END = 48, 47
+#: Letters that a spelling probability looks at, its own included.
+ORDER = 3
 _SYMBOL = np.full(256, 46, np.int64)
 _SYMBOL[97:123] = np.arange(26)
 _SYMBOL[128:192] = 26 + np.arange(64) // 4
@@ -73,16 +75,16 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, seeds: np.nd
 
 
 class Speller:
-    """Probabilities of each symbol after the three before it, by restaurants that share parents."""
+    """Probabilities of each symbol after the two before it, by restaurants that share parents."""
 
     def __init__(self):
-        self.levels = [np.full((SYMBOLS,) * n, 1 / SYMBOLS) for n in range(1, 5)]
-        self.tables = [np.zeros((SYMBOLS,) * n) for n in range(1, 5)]
+        self.levels = [np.full((SYMBOLS,) * n, 1 / SYMBOLS) for n in range(1, ORDER + 1)]
+        self.tables = [np.zeros((SYMBOLS,) * n) for n in range(1, ORDER + 1)]
 
     def sweep(self, customers: np.ndarray, seed: int) -> None:
         """Seat all letters anew, from the longest contexts to the shortest, and update the probabilities."""
-        counts = [customers.reshape((SYMBOLS,) * 4)]
-        for n in (3, 2, 1, 0):
+        counts = [customers.reshape((SYMBOLS,) * ORDER)]
+        for n in reversed(range(ORDER)):
             parent = self.levels[n - 1] if n else np.array(1 / SYMBOLS)
             fresh = (STRENGTH + LETTER_DISCOUNT * self.tables[n].sum(axis=-1, keepdims=True)) * parent
             used = np.flatnonzero(counts[0])
@@ -99,7 +101,7 @@ class Speller:
             self.levels[n] = parent
 
     def log_table(self) -> np.ndarray:
-        return np.log10(self.levels[3]).astype(np.float32).ravel()
+        return np.log10(self.levels[-1]).astype(np.float32).ravel()
 
 
 def spelling(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,7 +114,7 @@ def spelling(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     symbols[place] = _SYMBOL[data]
     depth = np.arange(len(symbols)) - np.repeat(begin, sizes)
     cells = symbols.copy()
-    for back in (1, 2, 3):
+    for back in range(1, ORDER):
         before = np.full(len(symbols), END, np.int64)
         before[back:] = symbols[:-back]
         cells += np.where(depth >= back, before, END) * SYMBOLS ** back
@@ -215,10 +217,10 @@ def sample(words: DataFrame, sweeps: int = SWEEPS, kept: int = KEPT) -> WordMode
                 yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(letters, seated.sum()))],
                                                  ["cell", "n"])
 
-        # At most 48**4 cells, however large the corpus.
+        # At most 48**3 cells, however large the corpus.
         found = words.mapInArrow(refill, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         cells, counts = found.column("cell").to_numpy(), found.column("n").to_numpy()
-        customers = np.zeros(SYMBOLS ** 4)
+        customers = np.zeros(SYMBOLS ** ORDER)
         customers[cells[cells >= 0]] = counts[cells >= 0]
         tables = float(counts[cells < 0].sum())
         speller.sweep(customers, number)
