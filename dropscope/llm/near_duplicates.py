@@ -151,27 +151,37 @@ def _empty(df: DataFrame) -> bool:
     return not df.take(1)
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame | None:
     """Connected components of links (a, b) with a < b: id and root, the smallest id, for all but the roots.
 
     Every node points to its smallest neighbour, chains of pointers are shortened
     to their ends, and the links are drawn anew between the ends until none is left.
+    None when there are no links.
     """
     labels = None
-    while True:
-        parents = materialize(edges.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("root")))
-        while True:
-            above = parents.select(F.col("id").alias("root"), F.col("root").alias("next"))
-            jumped = materialize(parents.join(above, "root", "left")
-                                 .select("id", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
-            parents = jumped.select("id", "root")
-            if _empty(jumped.where("moved")):
-                break
-        labels = parents if labels is None else materialize(_relabel(labels, "root", parents).unionByName(parents))
-        ends = _relabel(_relabel(edges, "a", parents), "b", parents).where("a != b")
-        edges = materialize(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        if _empty(edges):
-            return labels
+    while not _empty(edges):
+        parents, moved = edges.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("root")), True
+        while moved:
+            parents = materialize(parents)
+            jumped = _relabel(parents, "root", parents)
+            moved = not _empty(parents.join(parents.select(F.col("id").alias("root")), "root", "left_semi"))
+            parents = jumped if moved else parents
+        labels = _joined(labels, parents)
+        edges = _between(edges, parents)
+    return labels
+
+
+def _joined(labels: DataFrame | None, more: DataFrame | None) -> DataFrame | None:
+    """Labels whose roots have found roots of their own."""
+    if labels is None or more is None:
+        return labels if more is None else more
+    return materialize(_relabel(labels, "root", more).unionByName(more))
+
+
+def _between(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links between different roots."""
+    ends = _relabel(_relabel(edges, "a", labels), "b", labels).where("a != b")
+    return materialize(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -210,32 +220,31 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     _bags(docs, buckets.select(F.col("id").alias("doc_id")).distinct()).write.parquet(f"{path}/bags")
     bags = spark.read.parquet(f"{path}/bags")
 
-    links = materialize(_similar(buckets.where("a != id").select("a", F.col("id").alias("b")).distinct(), bags))
+    labels = components(materialize(_similar(buckets.where("a != id").select("a", F.col("id").alias("b")).distinct(), bags)))
+    members = buckets.select("band", "id", "weight", F.col("id").alias("root"))
     for pick in ("one", "all"):
-        if not _empty(links):
-            apart = _relabel(buckets.select("band", "id", "weight", F.col("id").alias("root")), "root", components(links))
-        else:
-            apart = buckets.select("band", "id", "weight", F.col("id").alias("root"))
-        mixed = apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                          F.min(F.xxhash64("band", "id")).alias("pick")).where("low != high")
-        apart = apart.join(mixed.select("band", "pick"), "band")
-        other = apart.select("band", F.col("id").alias("id2"), F.col("root").alias("root2"), F.col("weight").alias("weight2"))
+        apart = members if labels is None else _relabel(members, "root", labels)
+        mixed = materialize(apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                                      F.min(F.xxhash64("band", "id")).alias("pick"))
+                            .where("low != high").select("band", "pick"))
+        if _empty(mixed):
+            break
+        apart = apart.join(mixed, "band")
+        other = apart.select("band", F.col("id").alias("id2"), F.col("root").alias("root2"), F.col("weight").alias("weight2"), "pick")
         if pick == "one":
-            other = other.join(mixed.select("band", "pick"), "band").where(F.xxhash64("band", "id2") == F.col("pick")).drop("pick")
-            order = F.col("root") != F.col("root2")
+            other, order = other.where(F.xxhash64("band", "id2") == F.col("pick")), F.col("root") != F.col("root2")
         else:
             order = F.col("root") < F.col("root2")
         near = (F.col("weight") >= SIMILARITY * F.col("weight2")) & (F.col("weight2") >= SIMILARITY * F.col("weight"))
-        pairs = (apart.join(other, (apart["band"] == other["band"]) & order & near)
+        pairs = (apart.join(other.drop("pick"), (apart["band"] == other["band"]) & order & near)
                  .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct())
-        links = materialize(links.unionByName(_similar(pairs, bags)))
+        links = materialize(_similar(pairs, bags))
+        labels = _joined(labels, components(links if labels is None else _between(links, labels)))
 
-    links = links.unionByName(copies)
     every = docs.where("doc_id IS NOT NULL").select("doc_id").distinct()
-    if _empty(links):
-        return every.select("doc_id", F.col("doc_id").alias("class_id"))
-    roots = components(links).select(F.col("id").alias("doc_id"), "root")
-    return every.join(roots, "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
+    originals = every.join(copies.select(F.col("b").alias("doc_id"), "a"), "doc_id", "left").select(
+        "doc_id", F.coalesce("a", "doc_id").alias("class_id"))
+    return originals if labels is None else _relabel(originals, "class_id", labels)
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
