@@ -235,7 +235,7 @@ def _scaled(words: DataFrame, model: WordModel, sweep: Sweep) -> Sweep:
     shipped = words.sparkSession.sparkContext.broadcast(sweep.letters)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(float(spelling_chances(whole, shipped.value).sum()) for _, whole in slices(batches, "word"))
+        total = float(sum(spelling_chances(whole, shipped.value).sum() for _, whole in slices(batches, "word")))
         yield pa.RecordBatch.from_arrays([pa.array([total])], ["total"])
 
     total = words.select("word").mapInArrow(add, "total double").agg(F.sum("total")).first()[0]
