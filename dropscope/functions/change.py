@@ -18,11 +18,6 @@ from pyspark.sql import functions as F
 
 _WIDE = "decimal(38,0)"
 
-# Beyond this many times the baseline the exact quotient would not fit a long;
-# such changes (above 10^16 %) are rounded from the double ratio instead.
-_EXACT_LIMIT = 10 ** 14
-
-
 def _whole_units(total: Column, scale: int) -> Column:
     """The total as an exact whole number of its smallest unit."""
     return (total * F.lit(10 ** scale)).cast(_WIDE) if scale else total.cast(_WIDE)
@@ -36,12 +31,10 @@ def pct_change(base: Column, cur: Column, scale: int = 0) -> Column:
     """
     b = _whole_units(base, scale)
     diff = _whole_units(cur, scale) - b
-    hundredths = F.call_function("div", F.abs(diff) * F.lit(20000) + F.abs(b), F.abs(b) * F.lit(2))
+    numerator, denominator = F.abs(diff) * F.lit(20000) + F.abs(b), F.abs(b) * F.lit(2)
+    hundredths = (numerator - numerator % denominator) / denominator
     signed = F.when((diff < 0) != (b < 0), -hundredths).otherwise(hundredths)
-    exact = signed.cast("double") / F.lit(100.0)
-    return (F.when(b == 0, F.lit(None).cast("double"))
-            .when(F.abs(diff) <= F.abs(b) * F.lit(_EXACT_LIMIT), exact)
-            .otherwise(F.round(change_ratio(base, cur, scale), 2)))
+    return F.when(b != 0, signed.cast("double") / F.lit(100.0))
 
 
 def change_ratio(base: Column, cur: Column, scale: int = 0) -> Column:

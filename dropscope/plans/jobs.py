@@ -81,6 +81,15 @@ def product_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drill(sales(spark, data_dir), "product_name")
 
 
+def named_segment_drilldown(spark: SparkSession, data_dir: str, region: str = FOCUS["region"],
+                            category: str = FOCUS["category"]) -> DataFrame:
+    """Comparison per store and per product inside a named segment, whatever its change."""
+    rows = drill.segment_filter(sales(spark, data_dir), {"region": region, "category": category})
+    sums = drill.member_sums(rows, ["store_id", "product_name"], SEGMENT_KEYS, REVIEW)
+    level = F.when(F.col("level") == "store_id", "store").otherwise("product")
+    return cmp.with_changes(sums.withColumn("level", level)).select("level", "member", *cmp.comparison_columns())
+
+
 def shift_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison per shift inside the worst segment."""
     return _drill(sales(spark, data_dir), "shift")

@@ -55,6 +55,7 @@ def load_sales_csv(spark: SparkSession, lines: DataFrame, paths: LoadPaths,
     """
     refuse_overwrite_of_source(paths.table, sources)
     refuse_overwrite_of_source(paths.quarantine, sources)
+    refuse_overwrite_of_source(paths.staging, (*sources, paths.table, paths.quarantine))
     parsed = csv_feed.parsed_lines(lines)
     accepted = csv_feed.accepted_rows(parsed)
     numbered = surrogate_key(accepted, ["file_name", "line_no"], "id").select("id", *CSV_COLUMNS)

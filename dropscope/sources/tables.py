@@ -1,13 +1,21 @@
-"""Stored tables: open, replace, verify and refresh Parquet tables."""
+"""Stored tables: open, replace, verify and refresh Parquet tables.
+
+``table_replace`` writes each version of a table to a folder of its own,
+``version-<n>``. Readers take the newest one that was written to the end, so a
+write that fails leaves the table as it was. Older versions stay until they are
+cleared away.
+"""
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def _is_missing(err: AnalysisException) -> bool:
@@ -16,29 +24,51 @@ def _is_missing(err: AnalysisException) -> bool:
     return name == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Versions of the table at ``path``, and whether each was written to the end."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return {}
+    found = {}
+    for entry in store.listStatus(folder):
+        name = entry.getPath().getName()
+        if re.fullmatch(r"version-\d+", name):
+            found[int(name[8:])] = store.exists(hadoop.Path(entry.getPath(), "_SUCCESS"))
+    return found
+
+
+def stored_at(spark: SparkSession, path: str) -> str:
+    """The folder with the current files of a table: its newest whole version, or ``path`` itself."""
+    whole = [n for n, done in _versions(spark, path).items() if done]
+    return f"{path.rstrip('/')}/version-{max(whole)}" if whole else path
+
+
 def table_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Open a stored Parquet table; a missing one raises ``FileNotFoundError``."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        return reader.parquet(path)
+        return reader.parquet(stored_at(spark, path))
     except AnalysisException as err:
         if _is_missing(err):
             raise FileNotFoundError(f"no table at {path}") from err
         raise
 
 
-def _same_path(a: str, b: str) -> bool:
+def _overlap(a: str, b: str) -> bool:
+    """Whether two paths are equal or one lies inside the other."""
     def norm(p: str) -> str:
         p = p[len("file:"):] if p.startswith("file:") else p
-        return "/" + "/".join(x for x in p.split("/") if x and x != ".")
-    return norm(a) == norm(b)
+        return "/" + "".join(f"{x}/" for x in p.split("/") if x and x != ".")
+    return norm(a).startswith(norm(b)) or norm(b).startswith(norm(a))
 
 
 def refuse_overwrite_of_source(target: str, sources: Sequence[str]) -> None:
-    """Raise before anything is written when the target is one of the inputs."""
+    """Raise before anything is written when the target is, holds or lies in one of the inputs."""
     for s in sources:
-        if _same_path(target, s):
-            raise ValueError(f"refusing to overwrite {target}: it is also an input of this write")
+        if _overlap(target, s):
+            raise ValueError(f"refusing to overwrite {target}: it overlaps {s}, an input of this write")
 
 
 def table_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
@@ -48,16 +78,21 @@ def table_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (), so
     Rows are range-partitioned on the partition and sort columns plus a per-row
     tiebreaker (Spark samples balanced bounds, so even one hot key value is
     split over several tasks), then sorted within each task, so every file covers a narrow key range and
-    its min/max statistics let filters skip it. A null partition value is
-    written to a partition of its own. Refuses to overwrite one of ``sources``.
+    its min/max statistics let filters skip it. Each partition column is kept in the
+    files, and folders are named by a copy of it (``<column>_key``), in which an
+    empty string differs from a null. Refuses to overwrite one of ``sources``.
     """
     refuse_overwrite_of_source(path, sources)
     order = [*partition_by, *sort_by]
-    laid_out = _ranged(df, order) if order else df
-    writer = laid_out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    laid_out = _keyed(_ranged(df, order) if order else df, partition_by)
+    version = max(_versions(df.sparkSession, path), default=0) + 1
+    writer = laid_out.write.partitionBy(*[f"{c}_key" for c in partition_by]) if partition_by else laid_out.write
+    writer.parquet(f"{path.rstrip('/')}/version-{version}")
+
+
+def _keyed(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Add the folder name of each partition column; null stays null."""
+    return df.withColumns({f"{c}_key": F.concat(F.lit("v"), F.col(c).cast("string")) for c in partition_by})
 
 
 def _ranged(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -117,25 +152,44 @@ def csv_sink(df: DataFrame, path: str, sources: Sequence[str] = ()) -> None:
     unchanged with ``csv_read``.
     """
     refuse_overwrite_of_source(path, sources)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    header = ",".join(map(_quoted, df.columns))
+    line = F.concat_ws(",", *[_csv_field(f) for f in df.schema.fields])
+    # The low 33 bits number the rows of a task, and a task writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
+    if df.isEmpty():
+        lines = df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1)
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"' if re.search(r'[",\r\n]|^\s|\s$|^$', name) else name
 
 
-# Spark's reader turns a quoted empty field into its null value; reading it as
-# this private-use character first keeps empty strings apart from nulls.
-_EMPTY_MARK = "\ue000"
+def _csv_field(column: StructField) -> Column:
+    """One value as CSV text: null as nothing, text in quotes when it is empty or could be misread without."""
+    value, kind = F.col(f"`{column.name}`"), column.dataType.simpleString()
+    if kind == "string":
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        value = F.when(value.rlike(r'[",\r\n]|^\s|\s$|^$'), quoted).otherwise(value)
+    elif kind.startswith("timestamp"):
+        value = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.coalesce(value.cast("string"), F.lit(""))
 
 
 def csv_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files written by ``csv_sink`` back with the table's schema, by header name."""
+    # Spark's reader turns a quoted empty field into null unless it gets a value to put there.
+    empty = uuid.uuid4().hex
     try:
-        raw = (spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
+        raw = (spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", empty)
                .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
     except AnalysisException as err:
         if _is_missing(err):
             raise FileNotFoundError(f"no CSV files at {path}") from err
         raise
     strings = {f.name for f in schema.fields if f.dataType.simpleString() == "string"}
-    return raw.select(*[F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c)
+    return raw.select(*[F.when(F.col(c) == F.lit(empty), F.lit("")).otherwise(F.col(c)).alias(c)
                         if c in strings else F.col(c) for c in schema.fieldNames()])
 
 
@@ -148,13 +202,16 @@ def refresh_partitions(spark: SparkSession, delivery: DataFrame, path: str, part
     partition overwrite). The merged partitions are staged first, because a
     job must not overwrite files it is still reading.
     """
-    schema = delivery.schema
-    current = read_back(spark, path, schema)
-    touched = delivery.select(partition_col).distinct()
-    old_rows = current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
+    schema, key = delivery.schema, f"{partition_col}_key"
+    refuse_overwrite_of_source(staging, [path])
+    # One value per partition that the delivery touches, so the scan reads only those folders.
+    touched = [r[0] for r in _keyed(delivery, [partition_col]).select(key).distinct().collect()]
+    wanted = F.col(key).isin([k for k in touched if k is not None])
+    if None in touched:
+        wanted = wanted | F.col(key).isNull()
+    old_rows = table_scan(spark, path, schema).where(wanted).select(*schema.fieldNames())
     merged = old_rows.unionByName(delivery)
-    order = [partition_col, *sort_by]
-    _ranged(merged, order).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    table_replace(merged, staging, [partition_col], sort_by)
     staged = read_back(spark, staging, schema)
-    (_ranged(staged, order).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    (_keyed(_ranged(staged, [partition_col, *sort_by]), [partition_col]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(stored_at(spark, path)))

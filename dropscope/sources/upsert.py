@@ -20,21 +20,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dropscope.operators.prepare import current_versions
 from dropscope.sources.tables import table_scan
 
 
-def _committed_runs(spark: SparkSession, target: str) -> DataFrame | None:
+def _committed_runs(spark: SparkSession, target: str, batch: str) -> DataFrame | None:
+    """Merged batches by run; None before the first record, also when its write was cut short."""
     try:
-        return table_scan(spark, f"{target}/applied")
+        applied = table_scan(spark, f"{target}/applied", T.StructType([
+            T.StructField(batch, T.LongType()), T.StructField("run", T.LongType())]))
     except FileNotFoundError:
         return None
+    return None if applied.isEmpty() else applied
 
 
-def latest_state(spark: SparkSession, target: str, schema) -> DataFrame | None:
+def latest_state(spark: SparkSession, target: str, schema, batch: str = "batch_id") -> DataFrame | None:
     """The committed current-state table, or None before the first run."""
-    applied = _committed_runs(spark, target)
+    applied = _committed_runs(spark, target, batch)
     if applied is None:
         return None
     last = applied.agg(F.max("run")).first()[0]
@@ -50,7 +54,7 @@ def upsert_run(spark: SparkSession, source: DataFrame, target: str, until: dt.da
     latest ``version`` of each ``key`` wins, so an older or repeated version
     never replaces a newer one.
     """
-    applied = _committed_runs(spark, target)
+    applied = _committed_runs(spark, target, batch)
     pending = source if applied is None else source.join(
         applied.select(batch).distinct(), batch, "left_anti")
     if until is not None:
@@ -60,7 +64,7 @@ def upsert_run(spark: SparkSession, source: DataFrame, target: str, until: dt.da
     if pending.isEmpty():
         return False
     run = 1 if applied is None else applied.agg(F.max("run")).first()[0] + 1
-    state = latest_state(spark, target, source.schema)
+    state = latest_state(spark, target, source.schema, batch)
     merged = pending if state is None else state.unionByName(pending)
     current_versions(merged, key, version).write.mode("overwrite").parquet(f"{target}/snapshots/run={run}")
     pending.select(batch).distinct().write.mode("overwrite").parquet(f"{target}/applied/run={run}")

@@ -4,8 +4,9 @@ The streaming queries hold one running sum per (group, period) in Spark's
 checkpointed state store, with no watermark: a late record updates its week
 whenever it arrives and nothing is dropped. The state holds one row per group,
 never records. After each micro-batch the complete, finalized result replaces
-the output table (``foreachBatch`` in complete mode), so readers always see the
-numbers as of the last batch, and a restart resumes from the checkpoint
+the output table (``foreachBatch`` in complete mode). Each result is a new version
+of that table, so readers that open it with ``table_scan`` always see the numbers
+as of the last batch, and a restart resumes from the checkpoint
 without losing or double-counting records.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dropscope.model import ANOMALY_THRESHOLD, DEFAULT_MEASURES, SEGMENT_KEYS, Measures, Periods
 from dropscope.operators.compare import comparison_columns, overall_kpi, period_sums, with_changes
-from dropscope.sources.tables import table_scan
+from dropscope.sources.tables import table_replace, table_scan
 
 
 def running_kpi(stream: DataFrame, period_col: str = "week", measures: Measures = DEFAULT_MEASURES) -> DataFrame:
@@ -45,7 +46,7 @@ def publish(agg: DataFrame, output: str, checkpoint: str, finalize: Callable[[Da
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         out = finalize(batch) if finalize else batch
-        out.write.mode("overwrite").parquet(output)
+        table_replace(out, output)
         if on_batch is not None:
             on_batch(table_scan(batch.sparkSession, output), batch_id)
 
@@ -74,12 +75,9 @@ def alert_tracker(spark: SparkSession, events: str, threshold: float = ANOMALY_T
     def track(result: DataFrame, batch_id: int) -> None:
         flagged = result.where(F.col("revenue_pct_change") < F.lit(threshold)).select(*keys, "revenue_pct_change")
         try:
-            history = table_scan(spark, f"{events}/flagged")
-            prev_id = history.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+            previous = table_scan(spark, f"{events}/flagged/batch={batch_id - 1}", flagged.schema).select(*keys)
         except FileNotFoundError:
-            history, prev_id = None, None
-        previous = (history.where(F.col("batch") == prev_id).select(*keys)
-                    if prev_id is not None else flagged.limit(0).select(*keys))
+            previous = flagged.limit(0).select(*keys)
         cond = None
         for k in keys:
             c = flagged[k].eqNullSafe(previous[k])

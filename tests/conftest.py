@@ -27,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of test tables")
     return os.environ["TEST_DATA_DIR"].rstrip("/")
 
 

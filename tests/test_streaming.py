@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dropscope.model import SALES_SCHEMA, Periods
 from dropscope.operators.checks import multiset_diff
 from dropscope.operators.compare import overall_kpi, wow_change_report
+from dropscope.sources.tables import table_scan
 from dropscope.streaming import aggregates as agg
 
 
@@ -28,7 +29,7 @@ def test_running_totals_survive_restart(spark, data_root):
     stream = spark.readStream.schema(SALES_SCHEMA).option("maxFilesPerTrigger", 2).parquet(f"{root}/source/*")
     sums = agg.running_comparison(stream, ("region", "category"), periods)
     agg.publish(sums, f"{root}/out", f"{root}/ck", agg.finalize_comparison()).awaitTermination()
-    got = spark.read.parquet(f"{root}/out")
+    got = table_scan(spark, f"{root}/out")
     want = wow_change_report(df, ("region", "category"), periods).drop("drop_rank")
     assert multiset_diff(got.select(*want.columns), want).count() == 0
 
@@ -39,4 +40,14 @@ def test_running_kpi_equals_batch(spark, data_root):
     df.repartitionByRange(4, "received_at").write.parquet(f"{root}/source")
     stream = spark.readStream.schema(SALES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{root}/source")
     agg.publish(agg.running_kpi(stream), f"{root}/out", f"{root}/ck").awaitTermination()
-    assert multiset_diff(spark.read.parquet(f"{root}/out"), overall_kpi(df)).count() == 0
+    assert multiset_diff(table_scan(spark, f"{root}/out"), overall_kpi(df)).count() == 0
+
+
+def test_alert_log_follows_each_crossing(spark):
+    root = tempfile.mkdtemp(prefix="alerts-")
+    track = agg.alert_tracker(spark, root)
+    events = []
+    for batch, change in enumerate([-30.0, -5.0, -4.0, -40.0]):
+        track(spark.createDataFrame([("North", "Dairy", change)], "region string, category string, revenue_pct_change double"), batch)
+        events.append([r["event"] for r in spark.read.parquet(f"{root}/log/batch={batch}").collect()])
+    assert events == [["alert"], ["clear"], [], ["alert"]]

@@ -20,7 +20,7 @@ def _rows():
     base = dict(txn_id=1, sale_date=dt.date(2025, 11, 17), week="2025-W47", region="North", store_id="N-1",
                 category="Dairy", product_name="Milk", shift="early", units_sold=2, unit_price=D("1.50"),
                 revenue=D("3.00"), cost=D("1.05"), received_at=dt.datetime(2025, 11, 17, 9, 0, 0, 123456), batch_id=10)
-    labels = [" Milk ", 'Say "cheese", please', "two\nlines", "Łąka Złota", "", None, "a,b"]
+    labels = [" Milk ", 'Say "cheese", please', "two\nlines", "Łąka Złota", "", None, "a,b", "\ue000"]
     out = []
     for i, label in enumerate(labels):
         r = dict(base, txn_id=i + 1, product_name=label, week=None if i == 3 else base["week"])
@@ -66,10 +66,10 @@ def test_refusals_and_missing_paths(spark, sales):
 def test_load_verify(spark, sales):
     out = tempfile.mkdtemp(prefix="tbl-") + "/sales"
     tables.table_replace(sales, out, ["week"])
-    rows = tables.load_verify(spark, out, SALES_SCHEMA, expected_rows=8).orderBy("position").collect()
-    assert [r["column_name"] for r in rows] == SALES_SCHEMA.fieldNames() and rows[0]["row_count"] == 8
+    rows = tables.load_verify(spark, out, SALES_SCHEMA, expected_rows=9).orderBy("position").collect()
+    assert [r["column_name"] for r in rows] == SALES_SCHEMA.fieldNames() and rows[0]["row_count"] == 9
     with pytest.raises(ValueError):
-        tables.load_verify(spark, out, SALES_SCHEMA, expected_rows=9)
+        tables.load_verify(spark, out, SALES_SCHEMA, expected_rows=8)
 
 
 def test_refresh_rewrites_only_touched_partitions(spark, sales):
@@ -78,10 +78,10 @@ def test_refresh_rewrites_only_touched_partitions(spark, sales):
     later = sales.where(F.col("txn_id") > 3).withColumn("week", F.coalesce(F.col("week"), F.lit("2025-W48")))
     tables.table_replace(first.withColumn("week", F.when(F.col("txn_id") == 1, "2025-W46").otherwise(F.col("week"))),
                          root + "/t", ["week"])
-    untouched = sorted(os.listdir(root + "/t/week=2025-W46"))
+    untouched = sorted(os.listdir(root + "/t/version-1/week_key=v2025-W46"))
     tables.refresh_partitions(spark, later, root + "/t", "week", root + "/staging")
-    assert sorted(os.listdir(root + "/t/week=2025-W46")) == untouched
-    assert tables.read_back(spark, root + "/t", SALES_SCHEMA).count() == 8
+    assert sorted(os.listdir(root + "/t/version-1/week_key=v2025-W46")) == untouched
+    assert tables.read_back(spark, root + "/t", SALES_SCHEMA).count() == 9
 
 
 def test_upsert_runs_and_restarts_give_same_state(spark):
@@ -102,3 +102,31 @@ def test_upsert_runs_and_restarts_give_same_state(spark):
     b = upsert.latest_state(spark, steps, SALES_SCHEMA)
     assert multiset_diff(a, b).count() == 0
     assert sorted(r["units_sold"] for r in b.collect()) == [3] * 5
+
+
+def test_csv_text_quotes_edge_spaces_and_keeps_a_header(spark):
+    out = tempfile.mkdtemp(prefix="csv-") + "/out"
+    df = spark.createDataFrame([(" a", 1), ("b", None), ("", 2)], "name string, n int").coalesce(1)
+    tables.csv_sink(df, out)
+    assert [r[0] for r in spark.read.text(out).collect()] == ["name,n", '" a",1', "b,", '"",2']
+    tables.csv_sink(df.limit(0), out)
+    assert [r[0] for r in spark.read.text(out).collect()] == ["name,n"]
+
+
+def test_empty_string_partition_and_failed_write_keep_the_table(spark):
+    out = tempfile.mkdtemp(prefix="tbl-") + "/t"
+    df = spark.createDataFrame([("", 1), (None, 2), ("a", 3)], "week string, n int")
+    tables.table_replace(df, out, ["week"])
+    assert multiset_diff(df, tables.read_back(spark, out, df.schema)).count() == 0
+    with pytest.raises(Exception):
+        tables.table_replace(df.withColumn("n", F.when(F.col("n") == 3, F.raise_error(F.lit("stop"))).otherwise(F.col("n")).cast("int")), out)
+    assert multiset_diff(df, tables.read_back(spark, out, df.schema)).count() == 0
+    with pytest.raises(ValueError):
+        tables.table_replace(df, out, sources=(out + "/inner",))
+
+
+def test_merge_restarts_after_a_stop_in_its_first_record(spark, sales):
+    target = tempfile.mkdtemp(prefix="ups-")
+    os.makedirs(target + "/applied/run=1/_temporary")
+    assert upsert.upsert_run(spark, sales, target)
+    assert upsert.latest_state(spark, target, SALES_SCHEMA).count() == 8
