@@ -26,6 +26,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair of similarity 0.8 agrees in none of the bands with probability (1 - 0.8**6)**40 = 5e-6.
 BANDS, ROWS = 40, 6
+#: Documents and shingle weight that a cell of a bucket's grid holds on each side.
+CELL_DOCS, CELL_WEIGHT = 256, 1 << 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -191,6 +193,72 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
         *[F.coalesce("_root", column).alias(column) if c == column else F.col(c) for c in df.columns])
 
 
+def _links_to_one(members: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links between a member of each bucket, picked by hash, and those with other roots."""
+    picked = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min_by(
+        F.struct(F.col("id").alias("id2"), F.col("root").alias("root2"), F.col("weight").alias("weight2")),
+        F.xxhash64("band", "id")).alias("pick")).where("low != high").select("band", "pick.*")
+    near = (F.col("weight") >= SIMILARITY * F.col("weight2")) & (F.col("weight2") >= SIMILARITY * F.col("weight"))
+    return _similar(members.join(picked, "band").where((F.col("root") != F.col("root2")) & near)
+                    .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct(), bags)
+
+
+def _links_between_all(members: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links that connect all similar documents of a bucket which have different roots.
+
+    The members of a bucket are laid out as a grid of cells of bounded size: those
+    outside the largest class by rows, all of them by columns. So each pair with
+    different roots meets in a cell, and a document is sent once per cell, not per pair.
+    Of buckets with the same members one is looked at.
+    """
+    count = lambda docs, weight: F.ceil(F.greatest(F.col(docs) / CELL_DOCS, F.col(weight) / CELL_WEIGHT)).cast("int")
+    classes = members.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum("weight").alias("w"),
+                                                  F.bit_xor(F.xxhash64("id")).alias("ids"))
+    grids = (classes.groupBy("band").agg(F.max_by("root", "n").alias("main"), F.count("*").alias("roots"), F.max("n").alias("main_n"),
+                                         F.max_by("w", "n").alias("main_w"), F.sum("n").alias("n"), F.sum("w").alias("w"),
+                                         F.bit_xor("ids").alias("ids"))
+             .where("roots > 1").dropDuplicates(["ids", "n"])
+             .withColumns({"rest": F.col("n") - F.col("main_n"), "rest_w": F.col("w") - F.col("main_w")})
+             .select("band", "main", count("rest", "rest_w").alias("rows"), count("n", "w").alias("columns")))
+    row, column = F.pmod(F.xxhash64("id"), "rows").cast("int"), F.pmod(F.xxhash64("id", F.lit(1)), "columns").cast("int")
+    cell = lambda y, x: F.struct(y.alias("row"), x.alias("column"))
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda x: cell(row, x))
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda y: cell(y, column))
+    cells = F.when(F.col("root") == F.col("main"), down).otherwise(F.array_union(across, down))
+    return (members.join(grids, "band").select("band", "id", F.explode(cells).alias("cell"))
+            .join(bags.withColumnRenamed("doc_id", "id"), "id").groupBy("band", "cell").applyInArrow(_connect, "a long, b long")
+            .distinct())
+
+
+def _connect(cell: pa.Table) -> pa.Table:
+    """Compare all documents of a cell; links from the first document of each connected group to the others."""
+    cell = cell.sort_by("id")
+    ids = cell.column("id").to_numpy()
+    bags = [np.frombuffer(bag.as_buffer(), np.uint64) for bag in cell.column("units")]
+    sizes = np.array([len(bag) for bag in bags])
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    _, number, uses = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
+    shared = uses > 1
+    owner, number = owner[shared[number]], (np.cumsum(shared) - 1)[number[shared[number]]]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    both = np.zeros((len(ids), len(ids)))
+    for start in range(0, int(shared.sum()), 4096):
+        part = slice(*np.searchsorted(number, [start, start + 4096]))
+        holds = np.zeros((len(ids), 4096), np.float32)
+        holds[owner[part], number[part] - start] = 1
+        both += holds @ holds.T
+    near = both >= SIMILARITY * (sizes[:, None] + sizes - both)
+    np.fill_diagonal(near, True)
+    first, moved = np.arange(len(ids)), True
+    while moved:
+        least = np.where(near, first, len(ids)).min(axis=1)
+        moved = bool((least != first).any())
+        first = least
+    apart = ids[first] != ids
+    return pa.table({"a": ids[first][apart], "b": ids[apart]})
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """The near-duplicate class of each document: doc_id and class_id, the smallest id in the class.
 
@@ -222,24 +290,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
     labels = components(materialize(_similar(buckets.where("a != id").select("a", F.col("id").alias("b")).distinct(), bags)))
     members = buckets.select("band", "id", "weight", F.col("id").alias("root"))
-    for pick in ("one", "all"):
-        apart = members if labels is None else _relabel(members, "root", labels)
-        mixed = materialize(apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                                      F.min(F.xxhash64("band", "id")).alias("pick"))
-                            .where("low != high").select("band", "pick"))
-        if _empty(mixed):
-            break
-        apart = apart.join(mixed, "band")
-        other = apart.select("band", F.col("id").alias("id2"), F.col("root").alias("root2"), F.col("weight").alias("weight2"), "pick")
-        if pick == "one":
-            other, order = other.where(F.xxhash64("band", "id2") == F.col("pick")), F.col("root") != F.col("root2")
-        else:
-            order = F.col("root") < F.col("root2")
-        near = (F.col("weight") >= SIMILARITY * F.col("weight2")) & (F.col("weight2") >= SIMILARITY * F.col("weight"))
-        pairs = (apart.join(other.drop("pick"), (apart["band"] == other["band"]) & order & near)
-                 .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct())
-        links = materialize(_similar(pairs, bags))
-        labels = _joined(labels, components(links if labels is None else _between(links, labels)))
+    for compare in (_links_to_one, _links_between_all):
+        links = compare(members if labels is None else _relabel(members, "root", labels), bags)
+        labels = _joined(labels, components(materialize(links) if labels is None else _between(links, labels)))
 
     every = docs.where("doc_id IS NOT NULL").select("doc_id").distinct()
     originals = every.join(copies.select(F.col("b").alias("doc_id"), "a"), "doc_id", "left").select(

@@ -94,6 +94,21 @@ def test_near_duplicate_classes(docs, nothing, spark):
     assert kept.columns == docs.columns and kept.count() == len(corpus()) - 3
 
 
+def test_near_duplicate_classes_of_many_variants_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL_DOCS", 16)
+    rng, base = random.Random(12), made_up(12, 150)
+    rows = [(i, " ".join(w if rng.random() > 0.025 else f"new{rng.random()}" for w in base)) for i in range(120)]
+    bags = [{tuple(t.split()[k:k + 5]) for k in range(146)} for _, t in rows]
+    want = list(range(len(rows)))
+    for i, x in enumerate(bags):
+        for k in range(i):
+            if len(x & bags[k]) >= 0.8 * len(x | bags[k]):
+                low, high = sorted((want[i], want[k]))
+                want = [low if c == high else c for c in want]
+    assert 5 < len(set(want)) < 115
+    assert dict(near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == dict(enumerate(want))
+
+
 def test_components_join_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(12)] + [(20, 22), (21, 22)], "a long, b long")
     assert dict(near_duplicates.components(links).collect()) == {i: 0 for i in range(1, 13)} | {21: 20, 22: 20}
