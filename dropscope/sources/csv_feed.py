@@ -26,13 +26,13 @@ from dropscope.model import CSV_COLUMNS
 
 # A whole line of well-formed fields: quoted ("..." with "" inside) or bare.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_LINE_OK = f"^{_FIELD}(?:,{_FIELD})*+$"
+_LINE_OK = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 # One field with the comma before it. Matching over "," + line makes every
 # match non-empty, so empty fields are found too, in one linear pass.
 _NEXT_FIELD = f",({_FIELD})"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_INTEGER = r"^-?[0-9]+$"
-_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INTEGER = r"^-?[0-9]+\z"
+_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 # Types of the eleven typed columns; the rest are kept as text.
 TYPES = {"date": "date", "units_sold": "bigint", "unit_price": "decimal(10,2)",
@@ -42,7 +42,7 @@ TEXT = [c for c in CSV_COLUMNS if c not in TYPES]
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing carriage return, and a byte-order mark opening line 1."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^﻿", "")).otherwise(no_cr)
 
 

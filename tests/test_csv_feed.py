@@ -61,6 +61,14 @@ def test_reasons(lines):
     assert reasons[("in/c.csv", 2)] == "bad_header" and reasons[("in/d.csv", 2)] == "bad_header"
 
 
+def test_line_ends_inside_a_field_are_part_of_it(spark):
+    start = "2025-11-24,2025-W48,East,E-1,Dairy,Milk,early"
+    body = [HEADER, f'{start},"5\n",1.00,5.00,1.75', f"{start},5,1.00,5.00,1.75\r\r", f"{start},5,1.00,5.00,1.75\r"]
+    lines = spark.createDataFrame([("f", i + 1, x) for i, x in enumerate(body)], "file_name string, line_no bigint, line string")
+    reasons = {r["line_no"]: r["reason"] for r in csv_feed.rejected_lines(csv_feed.parsed_lines(lines)).collect()}
+    assert reasons == {2: "bad_units", 3: "bad_money"}
+
+
 def test_audit_and_strict_scan(lines):
     audit = {r["file_name"]: r.asDict() for r in csv_feed.file_audit(lines).collect()}
     assert audit["in/a.csv"] == {"file_name": "in/a.csv", "header_ok": True, "data_lines": 2, "blank_lines": 1,
