@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropscope.llm.text import Words, mix, slices, split_words
-from dropscope.session import materialize, scratch_path
+from dropscope.session import scratch_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -149,8 +149,11 @@ def _bags(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(gather, "doc_id long, units binary")
 
 
-def _empty(df: DataFrame) -> bool:
-    return not df.take(1)
+def _written(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, worked out once and kept in the shared folder; Spark then knows how few they are."""
+    path = scratch_path(df.sparkSession, "near-duplicates")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def components(edges: DataFrame) -> DataFrame | None:
@@ -158,16 +161,16 @@ def components(edges: DataFrame) -> DataFrame | None:
 
     Every node points to its smallest neighbour, chains of pointers are shortened
     to their ends, and the links are drawn anew between the ends until none is left.
-    None when there are no links.
+    None when there are no links. ``edges`` are read more than once.
     """
     labels = None
-    while not _empty(edges):
-        parents, moved = edges.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("root")), True
-        while moved:
-            parents = materialize(parents)
-            jumped = _relabel(parents, "root", parents)
-            moved = not _empty(parents.join(parents.select(F.col("id").alias("root")), "root", "left_semi"))
-            parents = jumped if moved else parents
+    while edges.count():
+        parents = _written(edges.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("root")))
+        while parents.join(parents.select(F.col("id").alias("root")), "root", "left_semi").count():
+            ends = parents
+            for _ in range(3):
+                ends = _relabel(ends, "root", parents)
+            parents = _written(ends)
         labels = _joined(labels, parents)
         edges = _between(edges, parents)
     return labels
@@ -177,13 +180,13 @@ def _joined(labels: DataFrame | None, more: DataFrame | None) -> DataFrame | Non
     """Labels whose roots have found roots of their own."""
     if labels is None or more is None:
         return labels if more is None else more
-    return materialize(_relabel(labels, "root", more).unionByName(more))
+    return _written(_relabel(labels, "root", more).unionByName(more))
 
 
 def _between(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Links between different roots."""
     ends = _relabel(_relabel(edges, "a", labels), "b", labels).where("a != b")
-    return materialize(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return _written(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -288,11 +291,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     _bags(docs, buckets.select(F.col("id").alias("doc_id")).distinct()).write.parquet(f"{path}/bags")
     bags = spark.read.parquet(f"{path}/bags")
 
-    labels = components(materialize(_similar(buckets.where("a != id").select("a", F.col("id").alias("b")).distinct(), bags)))
+    labels = components(_written(_similar(buckets.where("a != id").select("a", F.col("id").alias("b")).distinct(), bags)))
     members = buckets.select("band", "id", "weight", F.col("id").alias("root"))
     for compare in (_links_to_one, _links_between_all):
         links = compare(members if labels is None else _relabel(members, "root", labels), bags)
-        labels = _joined(labels, components(materialize(links) if labels is None else _between(links, labels)))
+        labels = _joined(labels, components(_written(links) if labels is None else _between(links, labels)))
 
     every = docs.where("doc_id IS NOT NULL").select("doc_id").distinct()
     originals = every.join(copies.select(F.col("b").alias("doc_id"), "a"), "doc_id", "left").select(
