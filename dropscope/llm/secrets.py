@@ -94,7 +94,9 @@ def scan(docs: DataFrame, findings: DataFrame) -> DataFrame:
     described(spark.read.parquet(f"{path}/candidates"), dictionary(docs)).write.parquet(f"{path}/described")
     found = spark.read.parquet(f"{path}/described")
     labels = findings.select("doc_id", "position", F.col("label").cast("double").alias("label")).dropna().dropDuplicates(["doc_id", "position"])
-    labelled = found.join(labels, ["doc_id", "position"])
+    # The forest passes over its training rows many times, so they are worked out once.
+    found.join(labels, ["doc_id", "position"]).write.parquet(f"{path}/labelled")
+    labelled = spark.read.parquet(f"{path}/labelled")
     if labelled.where("label = 1").take(1):
         judged = train(labelled).transform(found).withColumn("probability", F.get(vector_to_array("probability"), F.lit(1)))
     else:
