@@ -278,8 +278,10 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     path = scratch_path(spark, "near-duplicates")
     _sketches(docs).write.parquet(f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
-    originals = sketches.groupBy("content", "words").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copies = (sketches.select("doc_id", "content", "words").join(originals.where("copies > 1"), ["content", "words"])
+    # Written first, so the join below is free to split a text with very many copies.
+    originals = _written(sketches.groupBy("content", "words").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+                         .where("copies > 1"))
+    copies = (sketches.select("doc_id", "content", "words").join(originals, ["content", "words"])
               .where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
     copies.write.parquet(f"{path}/copies")
     copies = spark.read.parquet(f"{path}/copies")
