@@ -1,17 +1,18 @@
 """Removal of passages that repeat earlier ones line for line, within and across documents.
 
-Lines are compared by their words, so white space doesn't matter. Fingerprints are
-hashes of short stretches of lines. Of each longer stretch of ``window`` words or
-more the smallest fingerprint is kept (winnowing), so two copies of such a stretch
-always share one. A fingerprint leads to the first document that holds it; from
-there the match is extended both ways over all lines that agree, and the lines of
-the later copy are removed.
+Lines are compared by their words, so white space doesn't matter. Windows are the
+shortest stretches of whole lines with ``window`` words or more, from each line on
+and up to each line. A window is known by the smallest hash of the short stretches
+in it (winnowing) together with the hash of all its lines. Every window that occurs
+earlier is removed. The windows of a longer repeated run cover all of its lines, so
+it goes as a whole, also when its parts come from different documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from dropscope.session import scratch_path
 WINDOW_WORDS = 50
 GRAM_WORDS = 25
 _LINE_BASE = 0x8CB92BA72F3D8DD7
+_SPACES = " \t\n\v\f\r"
 
 
 @dataclass
@@ -53,18 +55,23 @@ def split_lines(column: pa.Array) -> Lines:
     return Lines(mix(span_sums(words.hashes, begin, end, _LINE_BASE)), end - begin, line[begin] - before[owner], first)
 
 
-def fingerprints(lines: Lines, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen fingerprints: index of the line each starts at, and its hash."""
+def fingerprints(lines: Lines, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All windows: their first line, the line after their last, their chosen fingerprint and the hash of all their lines."""
     total = np.concatenate([[0], np.cumsum(lines.words)])
     n = len(lines.words)
-    last = np.repeat(lines.first[1:], np.diff(lines.first))
+    sizes = np.diff(lines.first)
+    begin, last = np.repeat(lines.first[:-1], sizes), np.repeat(lines.first[1:], sizes)
     reach = lambda size: np.searchsorted(total, total[:-1] + size)
     gram_end, window_end = reach(gram), reach(window)
     hashes = np.full(n, np.iinfo(np.uint64).max, np.uint64)
     ok = gram_end <= last
     hashes[ok] = mix(span_sums(lines.hashes, np.flatnonzero(ok), gram_end[ok], _LINE_BASE))
-    at = np.flatnonzero(window_end <= last)
-    best, end, step = at.copy(), window_end[at], 1
+    onward = np.flatnonzero(window_end <= last)
+    window_start = np.searchsorted(total, total[1:] - window, "right") - 1
+    upto = np.flatnonzero(window_start >= begin)
+    spans = np.unique(np.concatenate([onward * (n + 1) + window_end[onward], window_start[upto] * (n + 1) + upto + 1]))
+    at, end = spans // (n + 1), spans % (n + 1)
+    best, step = at.copy(), 1
     active = np.arange(len(at))
     while len(active):
         other = at[active] + step
@@ -73,83 +80,44 @@ def fingerprints(lines: Lines, window: int, gram: int) -> tuple[np.ndarray, np.n
         better = hashes[other] < hashes[best[active]]
         best[active[better]] = other[better]
         step += 1
-    chosen = np.unique(best)
-    return chosen, hashes[chosen]
-
-
-def extend(lines: list[int], source: list[int], anchors: list[tuple[int, int]]) -> set[int]:
-    """Lines of a document that match the source around (line, source line) anchors."""
-    gone: set[int] = set()
-    for at, there in anchors:
-        if at in gone:
-            continue
-        i, j = at, there
-        while i and j and lines[i - 1] == source[j - 1]:
-            i, j = i - 1, j - 1
-        while i < len(lines) and j < len(source) and lines[i] == source[j]:
-            gone.add(i)
-            i, j = i + 1, j + 1
-    return gone
-
-
-def _line_table(docs: DataFrame, window: int, gram: int) -> DataFrame:
-    """Per document: line hashes and numbers, and its fingerprints with the lines they start at."""
+    return at, end, hashes[best], mix(span_sums(lines.hashes, at, end, _LINE_BASE))
+
+
+def _window_table(docs: DataFrame, window: int, gram: int) -> DataFrame:
+    """One row for each window of each document; lines without words don't count in its start and stop."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = lambda v, cuts: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(v))
         for batch, whole in slices(batches):
             lines = split_lines(whole)
-            at, grams = fingerprints(lines, window, gram)
-            cuts = np.searchsorted(at, lines.first)
-            owner = np.repeat(lines.first[:-1], np.diff(cuts))
+            at, end, grams, own = fingerprints(lines, window, gram)
+            text = np.searchsorted(lines.first, at, "right") - 1
+            begin = lines.first[text]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), lists(lines.hashes.view(np.int64), lines.first),
-                 lists(lines.numbers.astype(np.int32), lines.first), lists(grams.view(np.int64), cuts),
-                 lists((at - owner).astype(np.int32), cuts)], ["doc_id", "hashes", "numbers", "grams", "starts"])
+                [batch.column("doc_id").take(pa.array(text)), pa.array((at - begin).astype(np.int32)),
+                 pa.array((end - begin).astype(np.int32)), pa.array(grams.view(np.int64)), pa.array(own.view(np.int64))],
+                ["doc_id", "start", "stop", "gram", "own"])
 
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, hashes array<long>, numbers array<int>, grams array<long>, starts array<int>")
+        cut, "doc_id long, start int, stop int, gram long, own long")
 
 
 def repeated_lines(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
-    """The lines to remove: doc_id and the sorted numbers (from 0) of its lines that repeat earlier ones.
+    """The lines to remove: doc_id and the sorted numbers of its lines that repeat earlier ones.
 
-    Earlier means in a document with a smaller id, or above in the same document.
-    Every repeated run of whole lines with ``window`` words or more is found; the
-    lines around it count as far as they match the first document that holds its
-    fingerprint. Documents without an id are left alone, as are rows that repeat an id.
+    Numbers start from 0 and leave out lines without words. Earlier means in a
+    document with a smaller id, or above in the same document. Every repeated run of
+    whole lines with ``window`` words or more is found in full. Documents without an
+    id are left alone, as are rows that repeat an id.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "lines")
-    _line_table(docs, window, gram).write.parquet(path)
+    _window_table(docs, window, gram).write.parquet(path)
     table = spark.read.parquet(path)
-    marks = table.select("doc_id", F.explode("grams").alias("gram"))
-    first = (marks.groupBy("gram").agg(F.min("doc_id").alias("source"), F.count("*").alias("uses"))
-             .where("uses > 1"))
-    pairs = marks.join(first, "gram").select("doc_id", "source").distinct()
-    later = table.select("doc_id", "hashes", "numbers", "grams", "starts")
-    source = table.select(F.col("doc_id").alias("source"), F.col("hashes").alias("source_hashes"),
-                          F.col("grams").alias("source_grams"), F.col("starts").alias("source_starts"))
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, found = [], []
-            for r in batch.to_pylist():
-                places: dict[int, int] = {}
-                for g, at in zip(r["source_grams"], r["source_starts"]):
-                    places.setdefault(g, at)
-                same = r["doc_id"] == r["source"]
-                anchors = [(at, places[g]) for g, at in zip(r["grams"], r["starts"])
-                           if g in places and not (same and places[g] == at)]
-                gone = extend(r["hashes"], r["source_hashes"], anchors)
-                if gone:
-                    ids.append(r["doc_id"])
-                    found.append([r["numbers"][i] for i in sorted(gone)])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.int32()))],
-                                             ["doc_id", "lines"])
-
-    return (pairs.join(later, "doc_id").join(source, "source").select(*later.columns, *source.columns)
-            .mapInArrow(match, "doc_id long, lines array<int>")
-            .groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines")))
+    first = (table.groupBy("gram", "own").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("uses"))
+             .where("uses > 1").select("gram", "own", "first"))
+    later = table.join(first, ["gram", "own"]).where(F.struct("doc_id", "start") != F.col("first"))
+    return (later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+            .select("doc_id", F.array_sort(F.array_distinct(F.flatten(F.transform(
+                "spans", lambda x: F.sequence(x["start"], x["stop"] - 1))))).alias("lines")))
 
 
 def without_repeated_lines(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
@@ -163,8 +131,8 @@ def without_repeated_lines(docs: DataFrame, window: int = WINDOW_WORDS, gram: in
             lists = batch.column("gone_lines").to_pylist()
             for i, lines in enumerate(lists):
                 if lines:
-                    drop = set(lines)
-                    texts[i] = "\n".join(x for k, x in enumerate(texts[i].split("\n")) if k not in drop)
+                    drop, number = set(lines), count()
+                    texts[i] = "\n".join(x for x in texts[i].split("\n") if not x.strip(_SPACES) or next(number) not in drop)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(texts, pa.string()), pa.array([len(x or ()) for x in lists], pa.int32())],
                 ["row", "text", "n_removed"])
