@@ -30,10 +30,11 @@ NUMBERS = ["length", "digits", "capitals", "changes", "variety", "coverage"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Strings that could be secrets: doc_id, path, position (word), value and the words around it.
+    """Strings that could be secrets: doc_id, path, position (word), place (in the word), value and the words around it.
 
-    A name before the value in the same word, as in ``name=value``, counts as a word
-    before it. Null texts have none.
+    A word may hold several, as in an address or a line of settings without spaces;
+    ``place`` numbers its runs of key characters. A name before the value in the same
+    word, as in ``name=value``, counts as a word before it. Null texts have none.
     """
     def shapes(own):
         likely = F.filter(F.sequence(F.lit(0), F.size(own)), lambda i: (F.length(F.get(own, i)) >= LEAST_LENGTH)
@@ -42,12 +43,19 @@ def candidates(docs: DataFrame) -> DataFrame:
             i.alias("position"), F.get(own, i).alias("word"),
             F.concat_ws(" ", F.get(own, i - 2), F.get(own, i - 1)).alias("before"), F.get(own, i + 1).alias("after")))
 
+    def values(runs, between):
+        # The run before a value is its name, unless it could be a value itself.
+        name = lambda k: F.when(~F.get(runs, k - 1).rlike("[0-9]"), F.get(runs, k - 1))
+        found = F.transform(runs, lambda value, k: F.struct(
+            k.alias("place"), value.alias("value"), F.concat_ws(" ", name(k), F.get(between, k)).alias("name")))
+        return F.filter(found, lambda x: x["value"].rlike("[0-9]"))
+
     found = docs.where("text IS NOT NULL").select("doc_id", F.col("source").alias("path"), F.explode(let(words(F.col("text")), shapes)).alias("c"))
-    value = F.regexp_extract("c.word", _KEY, 1)
-    around = F.concat_ws(" ", "c.before", F.regexp_extract("c.word", rf"^(.*?){_KEY}", 1), "c.after")
-    return (found.select("doc_id", "path", "c.position", value.alias("value"),
-                         F.array_remove(F.split(F.lower(around), r"[^\p{L}]+"), "").alias("around"))
-            .where(F.col("value").rlike("[0-9]")))
+    runs, between = F.regexp_extract_all("c.word", F.lit(_KEY), F.lit(1)), F.split("c.word", _KEY)
+    each = found.select("doc_id", "path", "c", F.explode(let(runs, lambda r: let(between, lambda b: values(r, b)))).alias("v"))
+    around = F.concat_ws(" ", "c.before", "v.name", "c.after")
+    return each.select("doc_id", "path", "c.position", "v.place", "v.value",
+                       F.array_remove(F.split(F.lower(around), r"[^\p{L}]+"), "").alias("around"))
 
 
 def dictionary(docs: DataFrame, uses: int = DICTIONARY_USES) -> DataFrame:
@@ -74,15 +82,16 @@ def described(found: DataFrame, known: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, trees: int = 30, depth: int = 8) -> PipelineModel:
     """Fit the forest on described candidates with a ``label`` of 1 (a secret) or 0."""
     stages = [HashingTF(inputCol="around", outputCol="context", numFeatures=256, binary=True),
-              HashingTF(inputCol="steps", outputCol="place", numFeatures=64, binary=True),
-              VectorAssembler(inputCols=[*NUMBERS, "context", "place"], outputCol="features"),
+              HashingTF(inputCol="steps", outputCol="folders", numFeatures=64, binary=True),
+              VectorAssembler(inputCols=[*NUMBERS, "context", "folders"], outputCol="features"),
               RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=11, featureSubsetStrategy="0.3")]
     return Pipeline(stages=stages).fit(labelled)
 
 
 def scan(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Judge every candidate in ``docs`` by a forest trained on ``findings`` (doc_id, position, label).
+    """Judge every candidate in ``docs`` by a forest trained on ``findings`` (doc_id, position, place, label).
 
+    Without a place, a label holds for all candidates of the word.
     Returns doc_id, position, a SHA-256 of the value, its length, the probability of
     a secret and ``is_secret``. Findings that match no candidate teach nothing. When no
     label of 1 matches, there is no forest, and every candidate counts as a secret with
@@ -93,9 +102,10 @@ def scan(docs: DataFrame, findings: DataFrame) -> DataFrame:
     candidates(docs).write.parquet(f"{path}/candidates")
     described(spark.read.parquet(f"{path}/candidates"), dictionary(docs)).write.parquet(f"{path}/described")
     found = spark.read.parquet(f"{path}/described")
-    labels = findings.select("doc_id", "position", F.col("label").cast("double").alias("label")).dropna().dropDuplicates(["doc_id", "position"])
+    keys = [c for c in ("doc_id", "position", "place") if c in findings.columns]
+    labels = findings.select(*keys, F.col("label").cast("double").alias("label")).dropna().dropDuplicates(keys)
     # The forest passes over its training rows many times, so they are worked out once.
-    found.join(labels, ["doc_id", "position"]).write.parquet(f"{path}/labelled")
+    found.join(labels, keys).write.parquet(f"{path}/labelled")
     labelled = spark.read.parquet(f"{path}/labelled")
     if labelled.where("label = 1").take(1):
         judged = train(labelled).transform(found).withColumn("probability", F.get(vector_to_array("probability"), F.lit(1)))
