@@ -1,6 +1,7 @@
 """Documents that hold passages of benchmark items.
 
-Windows as long as an item, in words, are reduced to 64-bit SimHash fingerprints.
+Windows as long as an item, in words, are reduced to 64-bit SimHash fingerprints;
+a document shorter than the item is one window.
 Fingerprints are cut into eight blocks; two that differ in at most ``RADIUS`` bits
 differ in at most two bits of some block, so looking up every block with that
 tolerance finds all of them. What is found is compared exactly, by weighted
@@ -72,13 +73,13 @@ class ItemIndex:
         seen = np.concatenate([[0], np.cumsum(known)])
         sums = None
         for size, (members, prints, near) in self.by_size.items():
-            if size > len(hashes):
-                continue
-            starts = np.flatnonzero(seen[size:] - seen[:-size] >= SIMILARITY * size)
+            # A document shorter than the item is one window.
+            width = min(size, len(hashes))
+            starts = np.flatnonzero(seen[width:] - seen[:-width] >= SIMILARITY * size)
             if not len(starts):
                 continue
             sums = _bit_sums(hashes) if sums is None else sums
-            own = simhash(sums, starts, size)
+            own = simhash(sums, starts, width)
             found = reduce(np.logical_or, (near[b][own[:, b]] for b in range(BLOCKS)))
             window, item = np.nonzero(found)
             distance = _BITS[own[window] ^ prints[item]].sum(axis=1)
@@ -86,7 +87,7 @@ class ItemIndex:
             for k in order[distance[order] <= RADIUS].tolist():
                 number, start = members[item[k]], int(starts[window[k]])
                 if best.get(number, (0.0, 0))[0] < 1:
-                    alike = similarity(hashes[start:start + size], self.items[number][1])
+                    alike = similarity(hashes[start:start + width], self.items[number][1])
                     if alike >= SIMILARITY and alike > best.get(number, (0.0, 0))[0]:
                         best[number] = (alike, start)
         return best
