@@ -76,10 +76,12 @@ def shared_line_words(docs: DataFrame, shared_by: int = SHARED_BY) -> DataFrame:
     """Words of each document in lines that more than ``shared_by`` documents of its host hold.
 
     Lines are compared by a hash of their letters, so case, digits, spaces and marks
-    don't count. Exact copies of a document count once, so a copied document doesn't
+    don't count. Lines without letters are compared as they are, but for white space. Exact copies of a document count once, so a copied document doesn't
     turn its own text into boilerplate. Rows without a host form one host together.
     """
-    line = lambda x: F.struct(F.xxhash64("source", F.regexp_replace(F.lower(x), r"[^\p{L}]+", " ")).alias("line"),
+    content = lambda x: F.when(x.rlike(r"\p{L}"), F.regexp_replace(F.lower(x), r"[^\p{L}]+", " ")).otherwise(
+        F.trim(F.regexp_replace(x, _SPACES, " ")))
+    line = lambda x: F.struct(F.xxhash64("source", content(x)).alias("line"),
                               F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))
     lines = (docs.select("doc_id", F.xxhash64("text").alias("content"), F.explode(F.transform(F.split("text", "\n"), line)).alias("l"))
              .select("doc_id", "content", "l.*").where("words > 0"))
