@@ -1,7 +1,8 @@
 """Language-model scores of texts by a hierarchical Pitman-Yor model.
 
-Every word of the training texts is a customer in the word restaurant, seated at a
-table that serves this word. A new table asks the parent for its word: a speller
+Every word of the training texts is a customer in the restaurant of the two words
+before it, seated at a table that serves this word. A new table asks the parent for
+its word: the restaurant of the one word before, then the word restaurant, then a speller
 that writes it letter by letter. The speller is itself a hierarchy of restaurants,
 one for each context of up to two letters; a context's parent is the context
 without its first letter, so contexts that end alike share it. The root is uniform.
@@ -22,20 +23,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropscope.llm.contexts import Contexts, grams
 from dropscope.llm.language import held_out
+from dropscope.llm.seating import STRENGTH, seat
 from dropscope.llm.text import byte_view, mix, slices, split_words
 from dropscope.session import scratch_path
 
 SWEEPS, KEPT = 4, 2
-#: Most frequent words whose probabilities every task gets; the others are looked up by a join.
-SHIPPED_WORDS = 1_000_000
-STRENGTH = 5.0
 LETTER_DISCOUNT = 0.5
 
 SYMBOLS, END = 48, 47
@@ -52,28 +53,6 @@ _SYMBOL[0xC4:] = 45
 _SHARE = -np.log10(np.bincount(_SYMBOL, minlength=SYMBOLS)[_SYMBOL])
 
 
-def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
-    """Seat the customers of each dish one after another; gives the number of tables.
-
-    ``fresh`` is the weight of opening a table. ``seeds`` fix the outcome, so a task
-    that runs again seats alike. From the 32nd customer on, groups of a sixteenth of
-    those seated come in together and open the expected number of tables, rounded
-    up or down at random.
-    """
-    tables = np.minimum(customers, 1).astype(float)
-    live = np.flatnonzero(customers > 1)
-    seeds, seated = seeds[live], 1
-    while len(live):
-        group = np.minimum(max(1, seated // 16), customers[live] - seated)
-        seeds = mix(seeds + np.uint64(0x9E3779B97F4A7C15))
-        chance = fresh[live] / (fresh[live] + np.maximum(seated - discount * tables[live], 1e-9))
-        tables[live] += np.floor(group * chance + (seeds >> np.uint64(11)).astype(float) * 2.0 ** -53)
-        seated += max(1, seated // 16)
-        more = customers[live] > seated
-        live, seeds = live[more], seeds[more]
-    return tables
-
-
 class Speller:
     """Probabilities of each symbol after the two before it, by restaurants that share parents."""
 
@@ -141,7 +120,7 @@ class Sweep:
 
 @dataclass
 class WordModel:
-    """Totals of the training tokens and the sweeps that probabilities are averaged over."""
+    """Totals of the word restaurant's customers and the sweeps that probabilities are averaged over."""
 
     tokens: int
     types: int
@@ -167,10 +146,6 @@ class WordModel:
         tables = np.mean([sweep.tables for sweep in self.sweeps])
         return float(np.log10((STRENGTH + self.discount * tables) / (self.types + 1) / (STRENGTH + self.tokens)))
 
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """Probabilities by plain counts, each raised by a tenth."""
-        return np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.types + 1)))
-
 
 def word_hashes(column: pa.Array) -> np.ndarray:
     """Hashes of words given one by one; the end of a text, written as an empty word, has hash 0."""
@@ -182,7 +157,7 @@ def word_hashes(column: pa.Array) -> np.ndarray:
 
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each word occurs in ``docs``: word and n; the empty word stands for the ends of texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, whole in slices(batches):
             words = split_words(whole, lower=True)
             _, where, uses = np.unique(words.hashes, return_index=True, return_counts=True)
@@ -191,7 +166,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(spelled, pa.binary()).cast(pa.string()),
                                               pa.array(np.append(uses, len(batch)))], ["word", "n"])
 
-    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(tally, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def sample(words: DataFrame, sweeps: int = SWEEPS, kept: int = KEPT) -> WordModel:
@@ -253,70 +228,49 @@ def score(docs: DataFrame, training: Column, sweeps: int = SWEEPS) -> DataFrame:
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "words")
-    count_words(docs.where(training)).write.parquet(f"{path}/counts")
-    counts = spark.read.parquet(f"{path}/counts")
-    model = sample(counts, sweeps)
-    shipped = spark.sparkContext.broadcast(model)
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shipped.value
-        for batch, whole in slices(batches, "word"):
-            n = batch.column("n").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(word_hashes(whole).view(np.int64)), batch.column("n"),
-                                              pa.array(model.log10(whole, n))], ["word", "n", "chance"])
-
-    counts.mapInArrow(rate, "word long, n long, chance double").write.parquet(f"{path}/rated")
-    rated = spark.read.parquet(f"{path}/rated")
-    # The count from which words are few enough to ship: read off how many words share each count.
-    least, room = 1, SHIPPED_WORDS
-    above = rated.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    for n, words in above:
-        room -= words
-        if room < 0:
-            least = n + 1
-            break
-    frequent = rated.where(F.col("n") >= least).toArrow().sort_by("word")
-    table = spark.sparkContext.broadcast(tuple(frequent.column(c).to_numpy() for c in ("word", "n", "chance")))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, (known, uses, chances) = shipped.value, table.value
-        for batch, whole in slices(batches):
-            words = split_words(whole, lower=True)
-            hashes, each = np.unique(words.hashes, return_inverse=True)
-            owner = np.repeat(np.arange(len(batch)), np.diff(words.first))
-            # The end of each text is one more word.
-            hashes = np.append(hashes.view(np.int64), 0)
-            each, owner = np.append(each, np.full(len(batch), len(hashes) - 1)), np.append(owner, np.arange(len(batch)))
-            at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-            n, chance = np.zeros(len(hashes), np.int64), np.zeros(len(hashes))
-            n[found], chance[found] = uses[at[found]], chances[at[found]]
-            base, here = model.base(n), found[each]
-            total = lambda weights: np.bincount(owner[here], weights[each[here]], len(batch))
-            pairs, times = np.unique(owner[~here] * len(hashes) + each[~here], return_counts=True)
-            text, word = pairs // len(hashes), pairs % len(hashes)
-            ids = batch.column("doc_id")
-            yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([ids, ids.take(pa.array(text))]),
-                 pa.array(np.append(mix(np.arange(len(batch), dtype=np.uint64)).view(np.int64), hashes[word])),
-                 pa.array(np.append(np.bincount(owner[here], minlength=len(batch)), times)),
-                 pa.array(np.append(np.zeros(len(batch), bool), np.ones(len(word), bool))),
-                 pa.array(np.append(total(base), model.base(0) * times)),
-                 pa.array(np.append(total(chance), model.unknown() * times))],
-                ["doc_id", "word", "uses", "rare", "base", "chance"])
-
-    sums = docs.select("doc_id", "text").mapInArrow(
-        add_up, "doc_id long, word long, uses long, rare boolean, base double, chance double")
-    others = rated.where(F.col("n") < least).select(F.col("word").alias("other"), "n", F.col("chance").alias("rated"))
-    joined = sums.join(others, (F.col("word") == F.col("other")) & F.col("rare"), "left")
-    known = F.col("n").isNotNull()
-    floor = float(model.tokens + 0.1 * (model.types + 1))
-    return joined.groupBy("doc_id").agg(
+    steps = count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        at = f"{path}/{next(steps)}"
+        rows.write.parquet(at)
+        return spark.read.parquet(at)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, whole in slices(batches, "spelled"):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(word_hashes(whole).view(np.int64))], ["spelled", "n", "word"])
+
+    counts = keep(count_words(docs.where(training)).withColumnRenamed("word", "spelled")
+                  .mapInArrow(hashed, "spelled string, n long, word long"))
+    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    contexts = Contexts(keep(grams(docs.where(training)).groupBy("pair", "before", "word").agg(F.sum("uses").alias("n"))), keep)
+
+    def word_model() -> tuple[DataFrame, float]:
+        """Probabilities of the known words and of any other, given the tables of the contexts."""
+        customers = keep(counts.select("word", "spelled").join(contexts.customers(), "word").select(F.col("spelled").alias("word"), "n"))
+        model = sample(customers, sweeps)
+        shipped = spark.sparkContext.broadcast(model)
+
+        def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, whole in slices(batches, "word"):
+                chances = 10.0 ** shipped.value.log10(whole, batch.column("n").to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(word_hashes(whole).view(np.int64)), pa.array(chances)], ["word", "chance"])
+
+        return keep(customers.mapInArrow(rate, "word long, chance double")), 10.0 ** model.unknown()
+
+    words, unknown = word_model()
+    kept = min(KEPT, sweeps)
+    for number in range(sweeps):
+        contexts.sweep(words, number, 1 / kept if number >= sweeps - kept else 0.0)
+    words, unknown = word_model()
+    rated = contexts.log10(grams(docs), words, unknown)
+    floor = float(tokens + 0.1 * (types + 1))
+    known = counts.select("word", F.col("n").alias("seen"))
+    return rated.join(known, "word", "left").groupBy("doc_id").agg(
         F.sum("uses").alias("n_tokens"),
-        F.sum(F.when(known | ~F.col("rare"), F.col("uses")).otherwise(0)).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        F.sum(F.when(known, F.col("uses") * F.log10((F.col("n") + 0.1) / floor)).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(known, F.col("uses") * F.col("rated")).otherwise(F.col("chance"))).alias("score"))
+        F.sum(F.when(F.col("seen").isNotNull(), F.col("uses")).otherwise(0)).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        F.sum(F.col("uses") * F.log10((F.coalesce("seen", F.lit(0)) + 0.1) / floor)).alias("base_score"),
+        F.sum(F.col("uses") * F.col("chance")).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
