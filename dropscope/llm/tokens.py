@@ -72,9 +72,11 @@ class WordEncoder:
     def _ids(self, word: bytes) -> list[int]:
         stem = word.rstrip(TAILS)
         text = stem.decode()
-        if not (self.letters and text.isalpha() and max(text) < "\u0300"):
+        # Some letters change into several characters, or into ones beyond the table.
+        small = text.lower()
+        if not (self.letters and text.isalpha() and small.isalpha() and max(text + small) < "\u0300"):
             return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        ids = [t.id for t in self.tokenizer.model.tokenize(text.lower().translate(self.letters))]
+        ids = [t.id for t in self.tokenizer.model.tokenize(small.translate(self.letters))]
         return ids + self._tail(word[len(stem):]) if len(stem) < len(word) else ids
 
     @lru_cache(maxsize=4096)

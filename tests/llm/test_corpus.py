@@ -149,6 +149,15 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs, nothing, tmp_path):
         crc = zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
         assert (r["start"], r["n_tokens"], r["ids_crc32"]) == (start, len(ids), crc)
         start += len(ids)
+    # Words of all letters that have a table of their own, and of their neighbours.
+    rng = random.Random(9)
+    letters = [chr(c) for c in range(0x21, 0x320) if not chr(c).isspace() and c not in range(0x7F, 0xA1)]
+    odd = ["\u0130stanbul", "\u0130", "\u023a\u023e"] + ["".join(rng.choices(letters, k=rng.randint(1, 6))) for _ in range(4000)]
+    odd += ["".join(rng.choices([c for c in letters if c.isalpha()], k=rng.randint(1, 6))) for _ in range(4000)]
+    encoder = tokens.WordEncoder(definition)
+    ids, sizes = encoder.encode(tokens.pa.array(odd, tokens.pa.large_string()), 2)
+    want = [tokenizer.encode(w, add_special_tokens=False).ids + [2] for w in odd]
+    assert ids.tolist() == [i for own in want for i in own] and sizes.tolist() == [len(own) for own in want]
     empty = tokens.write_tokens(nothing, f"file://{tmp_path}/b", definition)
     assert tokens.read_tokens(empty, f"file://{tmp_path}/b").count() == 0
 
