@@ -31,6 +31,8 @@ BLOCKS, BLOCK_ERRORS = 8, 2
 RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 #: Characters of benchmark text that are searched for at once.
 CHARS_AT_ONCE = 20_000_000
+#: Window starts that are fingerprinted together, and pairs of a window and an item looked at together.
+STARTS_AT_ONCE, PAIRS_AT_ONCE = 1 << 16, 1 << 22
 
 #: Everything that isn't a letter or digit separates words; bytes beyond ASCII count as letters.
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -57,6 +59,12 @@ class ItemIndex:
         cuts = np.searchsorted(at, words.first)
         self.items = [(i, hashes[a:b]) for i, a, b in zip(ids, cuts, cuts[1:]) if b > a]
         self.shingles = np.unique(hashes)
+        # The item of each shingle; -1 where several items have it.
+        number = np.repeat(np.arange(len(self.items)), [len(own) for _, own in self.items])
+        place = np.searchsorted(self.shingles, hashes)
+        self.owner = np.full(len(self.shingles), -1)
+        self.owner[place] = number
+        self.owner[place[self.owner[place] != number]] = -1
         self.by_size: dict[int, tuple[list[int], np.ndarray, list[np.ndarray]]] = {}
         sizes: dict[int, list[int]] = {}
         for k, (_, own) in enumerate(self.items):
@@ -71,27 +79,45 @@ class ItemIndex:
         """Items similar to a window of one document: item number to best similarity and window start."""
         best: dict[int, tuple[float, int]] = {}
         seen = np.concatenate([[0], np.cumsum(known)])
-        sums = None
-        for size, (members, prints, near) in self.by_size.items():
+        # The item of each of the document's shingles: -1 for several, -2 for none.
+        owner = np.where(known, self.owner[np.minimum(np.searchsorted(self.shingles, hashes), len(self.shingles) - 1)], -2)
+        for size, (members, _, _) in self.by_size.items():
             # A document shorter than the item is one window.
             width = min(size, len(hashes))
             starts = np.flatnonzero(seen[width:] - seen[:-width] >= SIMILARITY * size)
-            if not len(starts):
-                continue
-            sums = _bit_sums(hashes) if sums is None else sums
-            own = simhash(sums, starts, width)
-            found = reduce(np.logical_or, (near[b][own[:, b]] for b in range(BLOCKS)))
-            window, item = np.nonzero(found)
-            distance = _BITS[own[window] ^ prints[item]].sum(axis=1)
-            order = np.argsort(distance, kind="stable")
-            for k in order[distance[order] <= RADIUS].tolist():
-                number, start = members[item[k]], int(starts[window[k]])
-                if best.get(number, (0.0, 0))[0] < 1:
-                    alike = similarity(hashes[start:start + width], self.items[number][1])
-                    if alike >= SIMILARITY and alike > best.get(number, (0.0, 0))[0]:
-                        best[number] = (alike, start)
+            # Fewer shingles of a similar window are foreign to the item, so one of these must be the item's.
+            first = np.arange(min(width, int((1 - SIMILARITY) * size) + 1))
+            for window, item in self._alike(hashes, starts, size, width):
+                number = np.array(members)[item]
+                theirs = owner[window[:, None] + first]
+                near = ((theirs == number[:, None]) | (theirs == -1)).any(axis=1)
+                for k, start in zip(number[near].tolist(), window[near].tolist(), strict=True):
+                    if best.get(k, (0.0, 0))[0] < 1:
+                        alike = similarity(hashes[start:start + width], self.items[k][1])
+                        if alike >= SIMILARITY and alike > best.get(k, (0.0, 0))[0]:
+                            best[k] = (alike, start)
         return best
 
+    def _alike(self, hashes: np.ndarray, starts: np.ndarray, size: int, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Window starts and members of a size whose fingerprints are within the radius, nearest first in each part."""
+        members, prints, near = self.by_size[size]
+        step = max(1, PAIRS_AT_ONCE // len(members))
+        reach = max(STARTS_AT_ONCE, width)
+        for begin in range(0, len(hashes), reach):
+            inside = starts[(starts >= begin) & (starts < begin + reach)]
+            if not len(inside):
+                continue
+            own = simhash(_bit_sums(hashes[begin:begin + reach + width]), inside - begin, width)
+            for at in range(0, len(inside), step):
+                part = own[at:at + step]
+                window, item = np.nonzero(reduce(np.logical_or, (near[b][part[:, b]] for b in range(BLOCKS))))
+                distance = np.zeros(len(window), np.uint8)
+                for b in range(BLOCKS):
+                    distance += _BITS[part[window, b] ^ prints[item, b]]
+                order = np.argsort(distance, kind="stable")
+                order = order[distance[order] <= RADIUS]
+                yield inside[at + window[order]], item[order]
+
 
 def similarity(left: np.ndarray, right: np.ndarray) -> float:
     """Weighted similarity of two sequences of shingles, each weighing as often as it occurs."""
