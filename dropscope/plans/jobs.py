@@ -10,6 +10,7 @@ the November 2025 review: baseline ISO week 2025-W47 against current week
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from dropscope.functions.calendar import iso_weekday
 from dropscope.functions.frames import one_row, semi_join_on
 from dropscope.model import DEFAULT_MEASURES, REVENUE_ONLY, SALES_COLUMNS, SALES_SCHEMA, SEGMENT_KEYS, Periods
-from dropscope.operators import checks
+from dropscope.operators import alerts, causes, checks
 from dropscope.operators import compare as cmp
 from dropscope.operators import drill
 from dropscope.operators import estimate as est
@@ -216,6 +217,42 @@ def weekly_change_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return cmp.weekly_change_series(sales(spark, data_dir), SEGMENT_KEYS, ("2025-W46", "2025-W47", "2025-W48"))
 
 
+def next_day_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments past the threshold a day after each day from 16 to 30 November 2025, confirmed by later records or not."""
+    df = sales(spark, data_dir)
+    plain = df.withColumns({k: F.lower(F.trim(F.col(k))) for k in SEGMENT_KEYS})
+    return alerts.drop_alerts(plain, dt.date(2025, 11, 16), dt.date(2025, 11, 30))
+
+
+def revenue_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, price and range effects behind each segment's revenue change."""
+    return causes.change_causes(sales(spark, data_dir), SEGMENT_KEYS, "product_name", REVIEW)
+
+
+def drop_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered records to causes: current versions, master regions, anomalous segments and their scope.
+
+    Current records without a region or category are left out; a log message has their number and revenue.
+    """
+    needed = sales(spark, data_dir).select("txn_id", F.struct("received_at", "batch_id").alias("version"), "week", "store_id",
+                                           "category", "product_name", "revenue")
+    placed = prep.master_attribute(prep.current_versions(needed, "txn_id", "version"), table(spark, data_dir, "outlets"),
+                                   "store_id", "region")
+    found = causes.drop_diagnosis(placed.withColumn("category", F.lower(F.trim("category"))), periods=REVIEW)
+    left = found.left_out.first()
+    logging.getLogger(__name__).warning("%s current records without region or category left out, revenue %s and %s",
+                                        left["rows"], left["w1_revenue"], left["w2_revenue"])
+    return found.segments
+
+
+def drilldown_by_any_dimension(spark: SparkSession, data_dir: str,
+                               dimensions: tuple[str, ...] = ("brand", "store_format", "shift")) -> DataFrame:
+    """Comparison inside the worst segment along any columns of the sales, the store master or the catalog."""
+    masters = {"outlets": causes.MasterTable(table(spark, data_dir, "outlets"), "store_id"),
+               "catalog": causes.MasterTable(table(spark, data_dir, "catalog"), "product_name", "category")}
+    return causes.dimension_drilldown(sales(spark, data_dir), dimensions, masters, SEGMENT_KEYS, REVIEW)
+
+
 def all_segment_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-level comparison for every segment, ranked within its segment."""
     keys = [*SEGMENT_KEYS, "store_id"]

@@ -56,10 +56,14 @@ def split_fields(line: Column) -> Column:
 
 def headers(lines: DataFrame, required: Sequence[str] = CSV_COLUMNS) -> DataFrame:
     """One row per file: its header names and whether they name each required column once."""
-    first = lines.where(F.col("line_no") == 1).select(
-        "file_name", split_fields(clean_line(F.col("line"), F.col("line_no"))).alias("names"))
+    names, ok = header_columns(clean_line(F.col("line"), F.col("line_no")), required)
+    return lines.where(F.col("line_no") == 1).select("file_name", names.alias("names")).withColumn("header_ok", ok)
+
+
+def header_columns(header: Column, required: Sequence[str] = CSV_COLUMNS) -> tuple[Column, Column]:
+    """The names in a header line, and whether the column ``names`` has each required one once."""
     ok = reduce(lambda a, b: a & b, [F.size(F.filter(F.col("names"), _equals(name))) == 1 for name in required])
-    return first.withColumn("header_ok", ok)
+    return split_fields(header), ok
 
 
 def _equals(value: str):
@@ -76,15 +80,21 @@ def parsed_lines(lines: DataFrame, required: Sequence[str] = CSV_COLUMNS) -> Dat
     """
     text = clean_line(F.col("line"), F.col("line_no"))
     body = lines.where(F.col("line_no") > 1).select("file_name", "line_no", text.alias("_text"))
-    hdr = headers(lines, required)
-    joined = body.join(hdr, "file_name", "left")
+    return judged_lines(body.join(headers(lines, required), "file_name", "left"), ["file_name", "line_no"], required)
+
+
+def judged_lines(joined: DataFrame, keep: Sequence[str], required: Sequence[str] = CSV_COLUMNS) -> DataFrame:
+    """Typed fields and verdict of data lines (``_text``) that have their file's header (``names``, ``header_ok``).
+
+    Returns the columns ``keep``, then those of ``parsed_lines`` from ``blank`` on.
+    """
     # The split is computed once per line: a generator is a boundary filters are
     # not pushed through, so later uses of the fields do not repeat the regex.
     fields = F.explode(F.array(split_fields(F.col("_text")))).alias("_fields")
     joined = joined.select("*", fields).withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
 
     def raw(name: str) -> Column:
-        return F.try_element_at(F.col("_fields"), F.array_position(F.col("names"), F.lit(name)).cast("int"))
+        return F.get(F.col("_fields"), (F.array_position(F.col("names"), F.lit(name)) - 1).cast("int"))
 
     values = {name: raw(name) for name in required}
     typed = {
@@ -105,7 +115,7 @@ def parsed_lines(lines: DataFrame, required: Sequence[str] = CSV_COLUMNS) -> Dat
               .when(typed["unit_price"].isNull() | typed["revenue"].isNull() | typed["cost"].isNull(),
                     F.lit("bad_money")))
     out_cols = [typed[c].alias(c) if c in typed else values[c].alias(c) for c in required]
-    return joined.select("file_name", "line_no", blank.alias("blank"), "header_ok", *out_cols,
+    return joined.select(*keep, blank.alias("blank"), "header_ok", *out_cols,
                          reason.alias("reason"))
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
-def _is_missing(err: AnalysisException) -> bool:
+def is_missing(err: AnalysisException) -> bool:
+    """Whether reading failed because there is nothing at the path."""
     cond = getattr(err, "getCondition", None)
     name = cond() if callable(cond) else None
     return name == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
@@ -51,7 +52,7 @@ def table_scan(spark: SparkSession, path: str, schema: StructType | None = None)
     try:
         return reader.parquet(stored_at(spark, path))
     except AnalysisException as err:
-        if _is_missing(err):
+        if is_missing(err):
             raise FileNotFoundError(f"no table at {path}") from err
         raise
 
@@ -185,7 +186,7 @@ def csv_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         raw = (spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", empty)
                .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
     except AnalysisException as err:
-        if _is_missing(err):
+        if is_missing(err):
             raise FileNotFoundError(f"no CSV files at {path}") from err
         raise
     strings = {f.name for f in schema.fields if f.dataType.simpleString() == "string"}
