@@ -290,12 +290,12 @@ def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_wow_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment revenue change estimated from a 10 % hash sample of the rows."""
+    """Segment revenue change estimated from a tenth of the transactions."""
     return est.sampled_wow_estimate(sales(spark, data_dir), SEGMENT_KEYS, REVIEW, fraction=0.1)
 
 
 def drop_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the worst segment's fall stands out from normal week-to-week variation."""
+    """Which segments' falls stand out from normal week-to-week variation, the worst first."""
     return est.drop_significance(sales(spark, data_dir), SEGMENT_KEYS, REVIEW, ("2025-W46", "2025-W47"))
 
 
