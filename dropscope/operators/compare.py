@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropscope.functions.calendar import shift_iso_week
@@ -25,8 +25,8 @@ CHANGE = "_change"
 
 
 def period_sums(df: DataFrame, keys: Sequence[str], periods: Periods = Periods(),
-                measures: Measures = DEFAULT_MEASURES) -> DataFrame:
-    """Raw baseline and current sums per group (null where no value was summed).
+                measures: Measures = DEFAULT_MEASURES, others: Sequence[Column] = ()) -> DataFrame:
+    """Raw baseline and current sums per group (null where no value was summed), and ``others``, more aggregates.
 
     Rows of other periods or with a null period add nothing, but their groups
     still appear. With no keys the result is exactly one row.
@@ -36,6 +36,7 @@ def period_sums(df: DataFrame, keys: Sequence[str], periods: Periods = Periods()
     for m in measures.items:
         aggs.append(F.sum(F.when(period == F.lit(periods.baseline), F.col(m.column))).alias(f"w1_{m.alias}"))
         aggs.append(F.sum(F.when(period == F.lit(periods.current), F.col(m.column))).alias(f"w2_{m.alias}"))
+    aggs += others
     return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
 
 

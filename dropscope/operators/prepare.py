@@ -163,17 +163,18 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str | Column], name: str = "
     return numbered.select(ident, *df.columns)
 
 
-def current_versions(df: DataFrame, key: str = "txn_id", version: str = "received_at") -> DataFrame:
-    """One row per key: the version with the latest ``version`` value.
+def current_versions(df: DataFrame, key: str | Sequence[str] = "txn_id", version: str = "received_at") -> DataFrame:
+    """One row per key (a column or several): the version with the latest ``version`` value.
 
     ``max_by`` over a struct of the row is a plain hash aggregation with a
     map-side partial step, so repeated and superseded rows collapse before the
     shuffle. Versions of one key must not share a ``version`` value unless
     they are exact copies.
     """
-    others = [c for c in df.columns if c != key]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
 def master_attribute(facts: DataFrame, master: DataFrame, key: str, attribute: str,

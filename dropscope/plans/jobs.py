@@ -412,24 +412,22 @@ def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.hierarchy_conflicts(sales(spark, data_dir))
 
 
+def _quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the sales records once and store them split into clean and quarantined ones; returns the stored rows."""
+    out = scratch_path(spark, "quarantine")
+    tagged = checks.quarantine_reason(sales(spark, data_dir), table(spark, data_dir, "outlets"), SALES_COLUMNS)
+    tagged.withColumn("clean", F.col("reason").isNull()).write.partitionBy("clean").parquet(out)
+    return spark.read.schema(tagged.schema.add("clean", "boolean")).parquet(out)
+
+
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split records into a clean and a quarantine table; return the quarantined records.
+    """Split records into a clean and a quarantined part in one write; return the quarantined records."""
+    return checks.quarantine_summary(_quarantine_split(spark, data_dir).where("NOT clean").drop("clean"))
 
-    Both tables are written under the session's checkpoint folder; the clean
-    and quarantined row counts are checked to add up to the input's.
-    """
-    df = sales(spark, data_dir)
-    out = scratch_path(spark, "quarantine")
-    tagged = checks.quarantine_reason(df, table(spark, data_dir, "outlets"), SALES_COLUMNS)
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/clean")
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantined")
-    clean = spark.read.parquet(f"{out}/clean")
-    held = spark.read.parquet(f"{out}/quarantined")
-    counts = one_row(clean.agg(F.count(F.lit(1)).alias("clean")), held.agg(F.count(F.lit(1)).alias("held")),
-                     df.agg(F.count(F.lit(1)).alias("input"))).first()
-    if counts["clean"] + counts["held"] != counts["input"]:
-        raise ValueError(f"quarantine split lost rows: {counts}")
-    return checks.quarantine_summary(held)
+
+def quarantine_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that pass all checks of the quarantine, read back from where it stores them."""
+    return _quarantine_split(spark, data_dir).where("clean").select(*SALES_COLUMNS)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -516,3 +514,8 @@ def transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     # A repeated run finds every batch applied and changes nothing.
     upsert.upsert_run(spark, df, target, None)
     return upsert.latest_state(spark, target, df.schema)
+
+
+def upsert_current_wow_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment comparison over the stored table that the merge leaves."""
+    return wow_change_on(transaction_upsert(spark, data_dir))

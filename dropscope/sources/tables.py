@@ -73,9 +73,11 @@ def refuse_overwrite_of_source(target: str, sources: Sequence[str]) -> None:
 
 
 def table_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
-                  sources: Sequence[str] = ()) -> None:
+                  sources: Sequence[str] = ()) -> str:
     """Full refresh of a Parquet table: writing the same input twice gives the same table.
 
+    Returns the folder of the version that was written.
+
     Rows are range-partitioned on the partition and sort columns plus a per-row
     tiebreaker (Spark samples balanced bounds, so even one hot key value is
     split over several tasks), then sorted within each task, so every file covers a narrow key range and
@@ -88,7 +90,27 @@ def table_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (), so
     laid_out = _keyed(_ranged(df, order) if order else df, partition_by)
     version = max(_versions(df.sparkSession, path), default=0) + 1
     writer = laid_out.write.partitionBy(*[f"{c}_key" for c in partition_by]) if partition_by else laid_out.write
-    writer.parquet(f"{path.rstrip('/')}/version-{version}")
+    folder = f"{path.rstrip('/')}/version-{version}"
+    writer.parquet(folder)
+    return folder
+
+
+class RecentVersions:
+    """Keeps the last few folders that one running job writes, and removes the older of them.
+
+    Only folders that were handed over by the job itself are removed, so versions from
+    earlier runs stay.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 3):
+        self.spark, self.keep, self.written = spark, keep, []
+
+    def add(self, folder: str) -> None:
+        if folder not in self.written:
+            self.written.append(folder)
+        while len(self.written) > self.keep:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(self.written.pop(0))
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
 
 
 def _keyed(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:

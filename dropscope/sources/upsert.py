@@ -1,71 +1,91 @@
 """Merge delivered batches into a current-state table keyed by transaction.
 
-The target folder holds two Parquet tables:
-
-- ``snapshots/run=<n>``: the whole current state after run n;
-- ``applied/run=<n>``: the batch ids run n merged. Written after the snapshot,
-  it is the run's commit record.
-
-A run merges every delivered batch not yet in ``applied`` (optionally only the
-batches that began arriving before a cut-off), keeps the latest version of
-each key, writes snapshot n + 1 and then records its batches. A run stopped
-before its record is written leaves an uncommitted snapshot that the next run
-simply writes again, so stopping and restarting at any point gives the same
-final table, and re-delivering an applied batch changes nothing.
+Rows are spread over hash buckets by key, and a run rewrites only the buckets that its
+batches touch. The target folder holds:
+
+- ``data/<name>/bucket=<b>``: the files that a run wrote for a bucket,
+- ``applied``: one file per finished run, with the batches it merged and the buckets it
+  wrote. It is the run's commit record and is written last, in one step.
+
+A bucket's current files are those of the last finished run that wrote it. A run that is
+stopped early leaves no record, so its files are never read and the next run merges the same
+batches again. Stopping and restarting at any point thus gives the same final table, and
+re-delivering an applied batch changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from dropscope.operators.prepare import current_versions
 from dropscope.sources.tables import table_scan
 
+BUCKETS = 64
+_RECORD = "run long, folder string, buckets int, bucket int, batch long"
+
 
-def _committed_runs(spark: SparkSession, target: str, batch: str) -> DataFrame | None:
-    """Merged batches by run; None before the first record, also when its write was cut short."""
+def _records(spark: SparkSession, target: str) -> DataFrame | None:
+    """What all finished runs merged and wrote; None before the first."""
     try:
-        applied = table_scan(spark, f"{target}/applied", T.StructType([
-            T.StructField(batch, T.LongType()), T.StructField("run", T.LongType())]))
+        found = table_scan(spark, f"{target}/applied", StructType.fromDDL(_RECORD))
     except FileNotFoundError:
         return None
-    return None if applied.isEmpty() else applied
+    return None if found.isEmpty() else found
 
 
-def latest_state(spark: SparkSession, target: str, schema, batch: str = "batch_id") -> DataFrame | None:
-    """The committed current-state table, or None before the first run."""
-    applied = _committed_runs(spark, target, batch)
-    if applied is None:
+def _bucket_files(records: DataFrame) -> dict[int, str]:
+    """The folder of each bucket's current files, one entry per bucket."""
+    newest = records.where("bucket IS NOT NULL").groupBy("bucket").agg(F.max_by("folder", "run").alias("folder"))
+    return {r["bucket"]: f"data/{r['folder']}/bucket={r['bucket']}" for r in newest.collect()}
+
+
+def latest_state(spark: SparkSession, target: str, schema: StructType) -> DataFrame | None:
+    """The current-state table as of the last finished run, or None before the first."""
+    records = _records(spark, target)
+    if records is None:
         return None
-    last = applied.agg(F.max("run")).first()[0]
-    return table_scan(spark, f"{target}/snapshots/run={last}", schema).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(*[f"{target}/{files}" for files in _bucket_files(records).values()])
 
 
 def upsert_run(spark: SparkSession, source: DataFrame, target: str, until: dt.datetime | None = None,
-               key: str = "txn_id", version: str = "received_at", batch: str = "batch_id") -> bool:
-    """Merge the pending batches of ``source`` into the target; True when a run was committed.
+               key: str = "txn_id", version: str = "received_at", batch: str = "batch_id", buckets: int = BUCKETS) -> bool:
+    """Merge the pending batches of ``source`` into the target; True when a run was finished.
 
     A batch is pending when its id is not yet recorded as applied; with
     ``until`` only batches whose first row arrived before it are taken. The
     latest ``version`` of each ``key`` wins, so an older or repeated version
-    never replaces a newer one.
+    never replaces a newer one. A target keeps the number of buckets of its first run.
     """
-    applied = _committed_runs(spark, target, batch)
-    pending = source if applied is None else source.join(
-        applied.select(batch).distinct(), batch, "left_anti")
+    records = _records(spark, target)
+    pending = source
+    if records is not None:
+        done = records.where("batch IS NOT NULL").select(F.col("batch").alias(batch)).distinct()
+        pending = source.join(done, batch, "left_anti").select(source.columns)
+        buckets = records.agg(F.max("buckets")).first()[0]
     if until is not None:
         started = pending.groupBy(batch).agg(F.min(version).alias("_first"))
         early = started.where(F.col("_first") < F.lit(until).cast("timestamp_ntz")).select(batch)
-        pending = pending.join(early, batch, "left_semi")
-    if pending.isEmpty():
+        pending = pending.join(early, batch, "left_semi").select(source.columns)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    touched = [r[0] for r in pending.select(bucket.alias("bucket")).distinct().collect()]
+    if not touched:
         return False
-    run = 1 if applied is None else applied.agg(F.max("run")).first()[0] + 1
-    state = latest_state(spark, target, source.schema, batch)
-    merged = pending if state is None else state.unionByName(pending)
-    current_versions(merged, key, version).write.mode("overwrite").parquet(f"{target}/snapshots/run={run}")
-    pending.select(batch).distinct().write.mode("overwrite").parquet(f"{target}/applied/run={run}")
+    files = {} if records is None else _bucket_files(records)
+    old = [f"{target}/{files[b]}" for b in touched if b in files]
+    merged = spark.read.schema(source.schema).parquet(*old).unionByName(pending) if old else pending
+    # One shuffle serves both the merge by key and the files by bucket.
+    placed = merged.withColumn("bucket", bucket).repartition("bucket")
+    folder = uuid.uuid4().hex
+    current_versions(placed, ["bucket", key], version).write.partitionBy("bucket").parquet(f"{target}/data/{folder}")
+
+    run = 1 if records is None else records.agg(F.max("run")).first()[0] + 1
+    head = [F.lit(run).cast("long").alias("run"), F.lit(folder).alias("folder"), F.lit(buckets).alias("buckets")]
+    wrote = spark.createDataFrame([(b,) for b in touched], "bucket int").select(*head, "bucket", F.lit(None).cast("long").alias("batch"))
+    took = pending.select(batch).distinct().select(*head, F.lit(None).cast("int").alias("bucket"), F.col(batch).alias("batch"))
+    wrote.unionByName(took).coalesce(1).write.mode("append").parquet(f"{target}/applied")
     return True

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dropscope.model import SALES_SCHEMA
 from dropscope.operators.checks import multiset_diff
+from dropscope.operators.prepare import current_versions
 from dropscope.sources import tables, upsert
 
 
@@ -104,6 +105,23 @@ def test_upsert_runs_and_restarts_give_same_state(spark):
     assert sorted(r["units_sold"] for r in b.collect()) == [3] * 5
 
 
+def test_upsert_rewrites_only_touched_buckets_and_ignores_stopped_runs(spark, data_root):
+    df = spark.read.parquet(f"{data_root}/sf0.001/pos_transactions.parquet")
+    target = tempfile.mkdtemp(prefix="ups-")
+    last = df.orderBy(F.desc("received_at"), F.desc("batch_id")).first()
+    late = df.where((F.col("batch_id") == last["batch_id"]) & (F.col("txn_id") == last["txn_id"]))
+    before = df.where(F.col("batch_id") != last["batch_id"])
+    upsert.upsert_run(spark, before, target)
+    first = set(os.listdir(f"{target}/data"))
+    # What a run leaves that was stopped before its record.
+    before.limit(5).withColumn("bucket", F.lit(1)).write.partitionBy("bucket").parquet(f"{target}/data/stopped")
+    upsert.upsert_run(spark, late, target)
+    (second,) = set(os.listdir(f"{target}/data")) - first - {"stopped"}
+    assert len([x for x in os.listdir(f"{target}/data/{second}") if x.startswith("bucket=")]) == 1
+    got, want = upsert.latest_state(spark, target, df.schema), current_versions(before.unionByName(late))
+    assert multiset_diff(got, want).count() == 0
+
+
 def test_csv_text_quotes_edge_spaces_and_keeps_a_header(spark):
     out = tempfile.mkdtemp(prefix="csv-") + "/out"
     df = spark.createDataFrame([(" a", 1), ("b", None), ("", 2)], "name string, n int").coalesce(1)
