@@ -185,18 +185,15 @@ def stacked_period_changes(df: DataFrame, keys: Sequence[str], weeks: Sequence[s
             for i, lbl in enumerate(labels) for m in measures.items]
     sums = df.groupBy(*keys).agg(*aggs)
     index = {lbl: i for i, lbl in enumerate(labels)}
-    parts = []
-    for w in weeks:
-        prev = shift_iso_week(w, -1)
-        cols = [F.lit(w).alias("week"), F.lit(prev).alias("prev_week")]
-        for m in measures.items:
-            cols += [F.col(f"s{index[prev]}_{m.alias}").alias(f"w1_{m.alias}"),
-                     F.col(f"s{index[w]}_{m.alias}").alias(f"w2_{m.alias}")]
-        parts.append(sums.select(*keys, *cols))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return with_changes(stacked, measures)
+
+    def pair(week: str) -> Column:
+        prev = shift_iso_week(week, -1)
+        return F.struct(F.lit(week).alias("week"), F.lit(prev).alias("prev_week"), *[
+            F.col(f"s{index[label]}_{m.alias}").alias(f"{name}_{m.alias}")
+            for m in measures.items for name, label in (("w1", prev), ("w2", week))])
+
+    pairs = sums.select(*keys, F.explode(F.array(*map(pair, weeks))).alias("_p"))
+    return with_changes(pairs.select(*keys, "_p.*"), measures)
 
 
 def weekly_change_series(df: DataFrame, keys: Sequence[str] = SEGMENT_KEYS,

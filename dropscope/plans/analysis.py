@@ -139,8 +139,9 @@ def findings_summary(analysis: Analysis, threshold: float = ANOMALY_THRESHOLD) -
         F.sum(f"w1_{primary.alias}").alias("_w1"), F.sum(f"w2_{primary.alias}").alias("_w2"))
     overall = overall.select(pct_change(F.coalesce("_w1", F.lit(0)), F.coalesce("_w2", F.lit(0)),
                                         primary.scale).alias("overall_revenue_change"))
-    k1, k2 = analysis.keys[0], analysis.keys[1]
-    worst = analysis.worst.select(F.col(k1).alias("worst_region"), F.col(k2).alias("worst_category"),
+    # An analysis by one key has no second part of the segment.
+    second = F.col(analysis.keys[1]) if len(analysis.keys) > 1 else F.lit(None).cast("string")
+    worst = analysis.worst.select(F.col(analysis.keys[0]).alias("worst_region"), second.alias("worst_category"),
                                   F.col("revenue_pct_change").alias("worst_change"))
     flagged = anomaly_flag(analysis.comparison, threshold).agg(
         F.count_if("flagged").alias("flagged_segments"))

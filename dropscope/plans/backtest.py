@@ -27,6 +27,7 @@ from dropscope.functions.change import change_ratio, pct_change
 from dropscope.functions.hashing import seeded_uniform
 from dropscope.model import SEGMENT_KEYS
 from dropscope.operators.prepare import derived_revenue
+from dropscope.session import materialize
 
 
 def shocked_units(units: F.Column, rate: F.Column, jitter: F.Column, seed: F.Column, row_cols: Sequence[str]) -> F.Column:
@@ -52,10 +53,10 @@ def drop_backtest(facts: DataFrame, scenarios: DataFrame, keys: Sequence[str] =
                                  "shock_seed"), cond, "inner")
     new_units = shocked_units(F.col("units_sold"), F.col("drop_rate"), F.col("jitter"), F.col("shock_seed"),
                               [matched[c] for c in row_cols])
-    shock = matched.groupBy("scenario_id").agg(
+    shock = materialize(matched.groupBy("scenario_id").agg(
         F.count(F.lit(1)).alias("shocked_rows"),
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("_before"),
-        F.coalesce(F.sum(derived_revenue(new_units, F.col("unit_price"))), F.lit(0)).alias("_after"))
+        F.coalesce(F.sum(derived_revenue(new_units, F.col("unit_price"))), F.lit(0)).alias("_after")))
 
     # 1 and 3. Segment totals of each scenario's two weeks, corrected for the shock.
     weekly = facts.groupBy(*keys, period_col).agg(F.sum("revenue").alias("_rev"))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from dropscope.model import CSV_COLUMNS, Periods
 from dropscope.operators.prepare import surrogate_key
 from dropscope.plans.analysis import findings_summary, root_cause_analysis
+from dropscope.session import materialize
 from dropscope.sources import csv_feed
 from dropscope.sources.tables import load_verify, read_back, refuse_overwrite_of_source, table_replace
 
@@ -56,7 +57,7 @@ def load_sales_csv(spark: SparkSession, lines: DataFrame, paths: LoadPaths,
     refuse_overwrite_of_source(paths.table, sources)
     refuse_overwrite_of_source(paths.quarantine, sources)
     refuse_overwrite_of_source(paths.staging, (*sources, paths.table, paths.quarantine))
-    parsed = csv_feed.parsed_lines(lines)
+    parsed = materialize(csv_feed.parsed_lines(lines))
     accepted = csv_feed.accepted_rows(parsed)
     numbered = surrogate_key(accepted, ["file_name", "line_no"], "id").select("id", *CSV_COLUMNS)
     numbered.write.mode("overwrite").parquet(paths.staging)

@@ -58,9 +58,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a (small, aggregated) frame once and cut its lineage with a reliable checkpoint.
+    """Compute a frame once and cut its lineage with a reliable checkpoint.
 
-    Used where one aggregate feeds several results: without it the optimizer may
+    Used where one aggregate, or a costly parse, feeds several results: without it the optimizer may
     push a later filter or semi join below the aggregation and scan the facts
     again for every result. The checkpoint lives in the session's checkpoint
     folder, so it survives the loss of an executor.

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropscope.model import CSV_COLUMNS
+from dropscope.session import materialize
 
 # A whole line of well-formed fields: quoted ("..." with "" inside) or bare.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
@@ -148,8 +149,11 @@ def file_audit(lines: DataFrame, required: Sequence[str] = CSV_COLUMNS) -> DataF
 
 
 def csv_scan(lines: DataFrame, required: Sequence[str] = CSV_COLUMNS) -> DataFrame:
-    """Strict read: a file loads only when its header is valid and every data line is accepted."""
-    parsed = parsed_lines(lines, required)
+    """Strict read: a file loads only when its header is valid and every data line is accepted.
+
+    Lines are parsed once; the parsed rows are kept while the bad files are found.
+    """
+    parsed = materialize(parsed_lines(lines, required))
     bad_files = parsed.where(F.col("reason").isNotNull() & ~F.col("blank")).select("file_name").distinct()
     good_hdr = headers(lines, required).where(F.col("header_ok")).select("file_name")
     good = good_hdr.join(bad_files, "file_name", "left_anti")

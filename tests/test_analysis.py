@@ -66,3 +66,9 @@ def test_planted_drop_is_found_with_its_stores(spark):
     assert -50.0 < worst["revenue_pct_change"] < -30.0
     stores = analysis.drilldown("store_id").collect()
     assert len(stores) == 4 and all(r["revenue_pct_change"] < 0 for r in stores)
+
+
+def test_findings_of_an_analysis_by_one_key(spark):
+    analysis = root_cause_analysis(_cells(spark, lambda s, p: "60.00"), keys=("region",), periods=PERIODS)
+    row = findings_summary(analysis).first()
+    assert (row["worst_region"], row["worst_category"], row["worst_change"]) == ("R", None, -40.0)

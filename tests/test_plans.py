@@ -39,3 +39,9 @@ def test_date_period_filter_reaches_the_scan(spark, data_root):
     plan = _plan(jobs.date_period_wow_change(spark, f"{data_root}/sf0.001"))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line][0]
     assert "GreaterThanOrEqual(sale_date" in pushed and "LessThan(sale_date" in pushed
+
+
+def test_weekly_series_and_contract_read_the_sales_once(spark, data_root):
+    assert _plan(jobs.weekly_change_series(spark, f"{data_root}/sf0.001")).count("Location:") == 1
+    # The contract's counts are taken in one pass before; only the lists of allowed values are read later.
+    assert "pos_transactions" not in _plan(jobs.contract_check(spark, f"{data_root}/sf0.001"))
