@@ -28,7 +28,7 @@ REPORTED = 2000
 #: Words that get a short number; more frequent ones come first. All others are counted under their hashes.
 NUMBERED = 1 << 20
 #: Words of one index.
-INDEX_WORDS = 1 << 20
+INDEX_WORDS = 1 << 19
 BATCH_ROWS = 1 << 17
 
 _BITS = 21
