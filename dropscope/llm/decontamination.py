@@ -80,6 +80,8 @@ class ItemIndex:
         best: dict[int, tuple[float, int]] = {}
         seen = np.concatenate([[0], np.cumsum(known)])
         # The item of each of the document's shingles: -1 for several, -2 for none.
+        # Most documents are fingerprinted at once, whatever the size of the items.
+        sums = _bit_sums(hashes) if len(hashes) <= STARTS_AT_ONCE else None
         owner = np.where(known, self.owner[np.minimum(np.searchsorted(self.shingles, hashes), len(self.shingles) - 1)], -2)
         for size, (members, _, _) in self.by_size.items():
             # A document shorter than the item is one window.
@@ -87,7 +89,7 @@ class ItemIndex:
             starts = np.flatnonzero(seen[width:] - seen[:-width] >= SIMILARITY * size)
             # Fewer shingles of a similar window are foreign to the item, so one of these must be the item's.
             first = np.arange(min(width, int((1 - SIMILARITY) * size) + 1))
-            for window, item in self._alike(hashes, starts, size, width):
+            for window, item in self._alike(hashes, sums, starts, size, width):
                 number = np.array(members)[item]
                 theirs = owner[window[:, None] + first]
                 near = ((theirs == number[:, None]) | (theirs == -1)).any(axis=1)
@@ -98,16 +100,17 @@ class ItemIndex:
                             best[k] = (alike, start)
         return best
 
-    def _alike(self, hashes: np.ndarray, starts: np.ndarray, size: int, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _alike(self, hashes: np.ndarray, sums: np.ndarray | None, starts: np.ndarray, size: int,
+               width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Window starts and members of a size whose fingerprints are within the radius, nearest first in each part."""
         members, prints, near = self.by_size[size]
         step = max(1, PAIRS_AT_ONCE // len(members))
-        reach = max(STARTS_AT_ONCE, width)
+        reach = max(STARTS_AT_ONCE, width) if sums is None else len(hashes)
         for begin in range(0, len(hashes), reach):
             inside = starts[(starts >= begin) & (starts < begin + reach)]
             if not len(inside):
                 continue
-            own = simhash(_bit_sums(hashes[begin:begin + reach + width]), inside - begin, width)
+            own = simhash(_bit_sums(hashes[begin:begin + reach + width]) if sums is None else sums, inside - begin, width)
             for at in range(0, len(inside), step):
                 part = own[at:at + step]
                 window, item = np.nonzero(reduce(np.logical_or, (near[b][part[:, b]] for b in range(BLOCKS))))
