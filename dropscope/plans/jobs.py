@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dropscope.functions.calendar import iso_weekday
 from dropscope.functions.frames import one_row, semi_join_on
 from dropscope.model import DEFAULT_MEASURES, REVENUE_ONLY, SALES_COLUMNS, SALES_SCHEMA, SEGMENT_KEYS, Periods
-from dropscope.operators import alerts, causes, checks
+from dropscope.operators import alerts, causes, checks, incidents, outages, repair
 from dropscope.operators import compare as cmp
 from dropscope.operators import drill
 from dropscope.operators import estimate as est
@@ -224,6 +224,41 @@ def next_day_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.drop_alerts(plain, dt.date(2025, 11, 16), dt.date(2025, 11, 30))
 
 
+def _current_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The named columns of each transaction's latest version, the larger batch first among equals."""
+    version = F.struct("received_at", "batch_id").alias("version")
+    return prep.current_versions(sales(spark, data_dir).select("txn_id", version, *columns), "txn_id", "version").drop("version")
+
+
+def _plain_segments(df: DataFrame) -> DataFrame:
+    return df.withColumns({k: F.lower(F.trim(k)) for k in SEGMENT_KEYS})
+
+
+def drop_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days in November 2025 on which a segment sold far less than usual for the weekday, and what they cost."""
+    current = _current_sales(spark, data_dir, "sale_date", *SEGMENT_KEYS, "revenue")
+    return incidents.drop_incidents(_plain_segments(current), SPAN_START, SPAN_DAYS)
+
+
+def drop_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The widest places and goods whose revenue fell: a region, a store, a category, a product or a combination."""
+    current = _current_sales(spark, data_dir, "week", "region", "store_id", "category", "product_name", "revenue")
+    return incidents.drop_scopes(_plain_segments(current), REVIEW)
+
+
+def stock_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that suddenly stopped selling in a store in November 2025, and how many stores of the region had none."""
+    last = SPAN_START + dt.timedelta(days=SPAN_DAYS - 1)
+    return outages.stock_outages(sales(spark, data_dir), table(spark, data_dir, "outlets"), SPAN_START, last)
+
+
+def repaired_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trusted row per transaction; those that can't be repaired are stored apart with a reason."""
+    current = _current_sales(spark, data_dir, *[c for c in SALES_COLUMNS if c not in ("txn_id", "received_at", "batch_id")])
+    repaired = repair.repaired_sales(current, table(spark, data_dir, "outlets"), table(spark, data_dir, "catalog"))
+    return _stored_split(spark, repaired, "repaired-sales").where("clean").select(*repair.REPAIRED_COLUMNS)
+
+
 def revenue_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, price and range effects behind each segment's revenue change."""
     return causes.change_causes(sales(spark, data_dir), SEGMENT_KEYS, "product_name", REVIEW)
@@ -414,8 +449,13 @@ def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the sales records once and store them split into clean and quarantined ones; returns the stored rows."""
-    out = scratch_path(spark, "quarantine")
     tagged = checks.quarantine_reason(sales(spark, data_dir), table(spark, data_dir, "outlets"), SALES_COLUMNS)
+    return _stored_split(spark, tagged, "quarantine")
+
+
+def _stored_split(spark: SparkSession, tagged: DataFrame, purpose: str) -> DataFrame:
+    """Store rows in one write, split by whether they lack a ``reason`` to reject them; returns them with ``clean``."""
+    out = scratch_path(spark, purpose)
     tagged.withColumn("clean", F.col("reason").isNull()).write.partitionBy("clean").parquet(out)
     return spark.read.schema(tagged.schema.add("clean", "boolean")).parquet(out)
 
