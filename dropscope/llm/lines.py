@@ -2,10 +2,12 @@
 
 Lines are compared by their words, so white space doesn't matter. Windows are the
 shortest stretches of whole lines with ``window`` words or more, from each line on
-and up to each line. A window is known by the smallest hash of the short stretches
-in it (winnowing) together with the hash of all its lines. Every window that occurs
-earlier is removed. The windows of a longer repeated run cover all of its lines, so
-it goes as a whole, also when its parts come from different documents.
+and up to each line. In each window the short stretch with the smallest hash is its
+fingerprint (winnowing). Neighbouring windows mostly share it, and equal windows
+have equal ones, so only places whose fingerprint occurs again are looked at further.
+There the match is extended to both sides, window by window, and every window that
+occurs earlier is removed. The windows of a longer repeated run cover all of its
+lines, so it goes as a whole, also when its parts come from different documents.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropscope.llm.text import byte_view, mix, slices, span_sums, split_words
@@ -55,8 +57,12 @@ def split_lines(column: pa.Array) -> Lines:
     return Lines(mix(span_sums(words.hashes, begin, end, _LINE_BASE)), end - begin, line[begin] - before[owner], first)
 
 
-def fingerprints(lines: Lines, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All windows: their first line, the line after their last, their chosen fingerprint and the hash of all their lines."""
+def fingerprints(lines: Lines, window: int, gram: int) -> tuple[np.ndarray, ...]:
+    """All windows by the place of their fingerprint: first line, line after the last, hash of all lines.
+
+    Returns these three, the fingerprints, and where the windows of each begin (one more entry than
+    fingerprints).
+    """
     total = np.concatenate([[0], np.cumsum(lines.words)])
     n = len(lines.words)
     sizes = np.diff(lines.first)
@@ -80,24 +86,35 @@ def fingerprints(lines: Lines, window: int, gram: int) -> tuple[np.ndarray, np.n
         better = hashes[other] < hashes[best[active]]
         best[active[better]] = other[better]
         step += 1
-    return at, end, hashes[best], mix(span_sums(lines.hashes, at, end, _LINE_BASE))
+    order = np.argsort(best, kind="stable")
+    at, end = at[order], end[order]
+    places, first = np.unique(best[order], return_index=True)
+    return at, end, mix(span_sums(lines.hashes, at, end, _LINE_BASE)), hashes[places], np.append(first, len(at))
+
+
+_EXTENTS = "array<struct<start:int,stop:int,own:long>>"
 
 
-def _window_table(docs: DataFrame, window: int, gram: int) -> DataFrame:
-    """One row for each window of each document; lines without words don't count in its start and stop."""
+def _fingerprint_table(docs: DataFrame, window: int, gram: int) -> DataFrame:
+    """One row for each place chosen as a fingerprint, with the windows that reach to both sides of it.
+
+    Lines without words don't count in a window's start and stop.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, whole in slices(batches):
             lines = split_lines(whole)
-            at, end, grams, own = fingerprints(lines, window, gram)
+            at, end, own, grams, cuts = fingerprints(lines, window, gram)
             text = np.searchsorted(lines.first, at, "right") - 1
             begin = lines.first[text]
+            extents = pa.StructArray.from_arrays(
+                [pa.array((at - begin).astype(np.int32)), pa.array((end - begin).astype(np.int32)), pa.array(own.view(np.int64))],
+                ["start", "stop", "own"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array((at - begin).astype(np.int32)),
-                 pa.array((end - begin).astype(np.int32)), pa.array(grams.view(np.int64)), pa.array(own.view(np.int64))],
-                ["doc_id", "start", "stop", "gram", "own"])
+                [batch.column("doc_id").take(pa.array(text[cuts[:-1]])), pa.array(grams.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), extents)], ["doc_id", "gram", "extents"])
 
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, start int, stop int, gram long, own long")
+        cut, f"doc_id long, gram long, extents {_EXTENTS}")
 
 
 def repeated_lines(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
@@ -110,18 +127,21 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "lines")
-    _window_table(docs, window, gram).write.parquet(path)
+    _fingerprint_table(docs, window, gram).write.parquet(path)
     table = spark.read.parquet(path)
-    first = (table.groupBy("gram", "own").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("uses"))
-             .where("uses > 1").select("gram", "own", "first"))
-    later = table.join(first, ["gram", "own"]).where(F.struct("doc_id", "start") != F.col("first"))
+    again = table.groupBy("gram").agg(F.count("*").alias("places")).where("places > 1").select("gram")
+    windows = table.join(again, "gram").select("doc_id", F.inline("extents"))
+    # Both uses of the windows need the same columns, so Spark joins the fingerprints once.
+    place = F.struct("doc_id", "start", "stop")
+    first = windows.groupBy("own").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1").select("own", "first")
+    later = windows.join(first, "own").where(place != F.col("first"))
     return (later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
             .select("doc_id", F.array_sort(F.array_distinct(F.flatten(F.transform(
                 "spans", lambda x: F.sequence(x["start"], x["stop"] - 1))))).alias("lines")))
 
 
-def without_repeated_lines(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
-    """``docs`` with repeated lines cut out of ``text``; other columns stay, and ``n_removed`` counts the lines cut."""
+def _cleaned(docs: DataFrame, window: int, gram: int) -> DataFrame:
+    """The text without repeated lines, the number of lines cut, and all other columns in ``row``."""
     gone = repeated_lines(docs, window, gram).select(F.col("doc_id").alias("gone_id"), F.col("lines").alias("gone_lines"))
     joined = docs.select(F.struct("*").alias("row")).join(gone, F.col("row.doc_id") == F.col("gone_id"), "left")
 
@@ -140,8 +160,20 @@ def without_repeated_lines(docs: DataFrame, window: int = WINDOW_WORDS, gram: in
     rest = F.struct(*[F.col(f"row.`{c}`") for c in docs.columns if c != "text"]).alias("row")
     kept = joined.select(rest, F.col("row.text").alias("text"), "gone_lines")
     schema = f"row {kept.schema['row'].dataType.simpleString()}, text string, n_removed int"
-    cleaned = kept.mapInArrow(cut, schema)
-    return cleaned.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns], "n_removed")
+    return kept.mapInArrow(cut, schema)
+
+
+def _columns(names: list[str]) -> list[Column]:
+    return [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in names]
+
+
+def without_repeated_lines(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
+    """``docs`` with repeated lines cut out of ``text``; ``n_removed`` counts the lines cut.
+
+    Other columns stay, but for one that is called ``n_removed`` already: the count takes its place.
+    """
+    others = [c for c in docs.columns if c != "n_removed"]
+    return _cleaned(docs, window, gram).select(*_columns(others), "n_removed")
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -151,6 +183,6 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out of the texts; documents that consist of nothing else go."""
-    cleaned = without_repeated_lines(docs)
-    return cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    """Cut repeated passages out of the texts; documents that consist of nothing else go. All columns stay."""
+    cleaned = _cleaned(docs, WINDOW_WORDS, GRAM_WORDS)
+    return cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*_columns(docs.columns))

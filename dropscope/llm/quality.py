@@ -72,21 +72,49 @@ def text_measures(docs: DataFrame) -> DataFrame:
                           F.col("m.n_repeat_words").cast("long").alias("n_repeat_words"))
 
 
-def shared_line_words(docs: DataFrame, shared_by: int = SHARED_BY) -> DataFrame:
-    """Words of each document in lines that more than ``shared_by`` documents of its host hold.
+def line_key(line: Column) -> Column:
+    """What a line is known by within its host: its letters, or all of it but white space if it has none."""
+    content = F.when(line.rlike(r"\p{L}"), F.regexp_replace(F.lower(line), r"[^\p{L}]+", " ")).otherwise(
+        F.trim(F.regexp_replace(line, _SPACES, " ")))
+    return F.xxhash64("source", content)
+
+
+def shared_lines(docs: DataFrame, shared_by: int = SHARED_BY) -> DataFrame:
+    """The lines that more than ``shared_by`` documents of their host hold: doc_id, line and its words.
 
     Lines are compared by a hash of their letters, so case, digits, spaces and marks
-    don't count. Lines without letters are compared as they are, but for white space. Exact copies of a document count once, so a copied document doesn't
-    turn its own text into boilerplate. Rows without a host form one host together.
+    don't count. Lines without letters are compared as they are, but for white space.
+    Exact copies of a document count once, so a copied document doesn't turn its own
+    text into boilerplate. Rows without a host form one host together.
     """
-    content = lambda x: F.when(x.rlike(r"\p{L}"), F.regexp_replace(F.lower(x), r"[^\p{L}]+", " ")).otherwise(
-        F.trim(F.regexp_replace(x, _SPACES, " ")))
-    line = lambda x: F.struct(F.xxhash64("source", content(x)).alias("line"),
+    line = lambda x: F.struct(line_key(x).alias("line"),
                               F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))
     lines = (docs.select("doc_id", F.xxhash64("text").alias("content"), F.explode(F.transform(F.split("text", "\n"), line)).alias("l"))
              .select("doc_id", "content", "l.*").where("words > 0"))
     common = lines.groupBy("line").agg(F.count_distinct("content").alias("n")).where(F.col("n") > shared_by).select("line")
-    return lines.join(common, "line").groupBy("doc_id").agg(F.sum("words").alias("n_shared_words"))
+    return lines.join(common, "line")
+
+
+def shared_line_words(docs: DataFrame, shared_by: int = SHARED_BY) -> DataFrame:
+    """Words of each document in the lines that its host repeats."""
+    return shared_lines(docs, shared_by).groupBy("doc_id").agg(F.sum("words").alias("n_shared_words"))
+
+
+def without_shared_lines(docs: DataFrame, shared_by: int = SHARED_BY, depleted: float = DEPLETED) -> DataFrame:
+    """``docs`` with the lines that their host repeats taken out of ``text``; depleted documents go.
+
+    A document is depleted when more than a share ``depleted`` of its words is lost. Other columns
+    and the order of lines stay. Texts without such lines, null ones among them, are left as they are.
+    """
+    shared = shared_lines(docs, shared_by).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    own = shared.select(F.col("doc_id").alias("_shared_id"), F.col("lines").alias("_shared"))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_shared", line_key(x))), "\n")
+    count = lambda text: F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    cleaned = (docs.join(own, F.col("doc_id") == F.col("_shared_id"), "left")
+               .withColumn("_left", F.when(F.col("_shared").isNull(), F.col("text")).otherwise(left)))
+    lost = count(F.col("text")) - count(F.col("_left"))
+    return (cleaned.where(F.col("_shared").isNull() | (lost <= depleted * count(F.col("text"))))
+            .select(*[F.col("_left").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]))
 
 
 def quality_verdicts(docs: DataFrame, shared_by: int = SHARED_BY, depleted: float = DEPLETED) -> DataFrame:
