@@ -23,6 +23,8 @@ SLOTS = 1 << 13
 DIMENSIONS = 16
 #: Labelled texts of each language that a model is trained on.
 ROWS_PER_LANGUAGE = 600
+#: Texts whose subword shares are held at once, 8,192 numbers for each.
+TEXTS_AT_ONCE = 256
 UNDETERMINED = "und"
 #: Answers less probable than this are rejected.
 LEAST_PROBABILITY = 0.5
@@ -33,14 +35,12 @@ _FOLD[97:123] = np.arange(97, 123)
 _FOLD[65:91] = np.arange(97, 123)
 
 
-def subwords(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text number and slot of every subword, one length at a time.
-
-    Letters count, other ASCII bytes are blanks, and blanks alone are no subword.
-    """
+def subword_shares(column: pa.Array) -> np.ndarray:
+    """The share of each slot among the subwords of each text; letters count, other ASCII bytes are blanks."""
     data, bounds = byte_view(column)
     codes = _FOLD[data]
-    row = np.repeat(np.arange(len(column), dtype=np.int32), np.diff(bounds))
+    out = np.zeros(len(column) * SLOTS, np.float32)
+    row = np.repeat(np.arange(len(column), dtype=np.int64) * SLOTS, np.diff(bounds))
     for n in (2, 3, 4):
         if len(codes) < n:
             break
@@ -51,13 +51,9 @@ def subwords(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             blank &= codes[k:k + last] == 32
         slot = (gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - 13)
         keep = ~blank & (row[:last] == row[n - 1:])
-        yield row[:last][keep], slot[keep]
-
-
-def subword_shares(text: pa.Array) -> np.ndarray:
-    """The share of each slot among the subwords of one text."""
-    counts = sum((np.bincount(slots, minlength=SLOTS) for _, slots in subwords(text)), np.zeros(SLOTS, np.int64))
-    return (counts / max(counts.sum(), 1)).astype(np.float32)
+        out += np.bincount(row[:last][keep] + slot[keep], minlength=len(out)).astype(np.float32)
+    out = out.reshape(len(column), SLOTS)
+    return out / np.maximum(out.sum(axis=1, keepdims=True), 1)
 
 
 @dataclass
@@ -72,16 +68,6 @@ class LanguageModel:
     def probabilities(self, shares: np.ndarray) -> np.ndarray:
         return _softmax((shares @ self.weights + self.biases) / self.temperature)
 
-    def judge(self, column: pa.Array) -> np.ndarray:
-        """The probability of each language for each text, from sums of the weights of its subwords."""
-        found, sums = np.zeros(len(column)), np.zeros((len(self.names), len(column)))
-        by_class = np.ascontiguousarray(self.weights.T)
-        for row, slot in subwords(column):
-            found += np.bincount(row, minlength=len(column))
-            for total, weights in zip(sums, by_class):
-                total += np.bincount(row, weights[slot], len(column))
-        return _softmax(((sums / np.maximum(found, 1)).T + self.biases) / self.temperature)
-
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
     out = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -142,10 +128,10 @@ def train(docs: DataFrame, learn: Column) -> LanguageModel | None:
     ids = F.broadcast(spark.createDataFrame(chosen, "doc_id long").distinct())
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, whole in slices(batches):
-            found = [subword_shares(whole.slice(k, 1)).astype(np.float16).tobytes() for k in range(len(whole))]
+        for batch, whole in slices(batches, rows=TEXTS_AT_ONCE):
+            found = subword_shares(whole).astype(np.float16)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), pa.array(found)],
+                [batch.column("doc_id"), batch.column("lang"), pa.array([row.tobytes() for row in found])],
                 ["doc_id", "lang", "shares"])
 
     rows = (docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
@@ -169,9 +155,9 @@ def identify(docs: DataFrame, model: LanguageModel | None, least: float = LEAST_
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shipped.value
-        for batch, whole in slices(batches):
+        for batch, whole in slices(batches, rows=TEXTS_AT_ONCE):
             known = np.array([model is not None and has_letter(t) for t in whole.to_pylist()])
-            chances = model.judge(whole) if model else np.zeros((len(batch), 1))
+            chances = model.probabilities(subword_shares(whole)) if model else np.zeros((len(batch), 1))
             best = np.where(known, chances.max(axis=1), 0.0).astype(float)
             names = [model.names[k] if ok else UNDETERMINED for k, ok in zip(chances.argmax(axis=1), known)]
             accepted = known & (best >= least)

@@ -39,8 +39,12 @@ def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut batches so that each piece holds about ``SLICE_BYTES`` of text; gives the piece and its texts."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+           rows: int | None = None) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut batches so that each piece holds about ``SLICE_BYTES`` of text; gives the piece and its texts.
+
+    With ``rows``, no piece has more of them.
+    """
     for batch in batches:
         if not len(batch):
             continue
@@ -49,6 +53,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         at = 0
         while at < len(batch):
             end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, "right")) - 1)
+            end = min(end, at + (rows or end))
             yield batch.slice(at, end - at), whole.slice(at, end - at)
             at = end
 

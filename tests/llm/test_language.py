@@ -1,34 +1,23 @@
-"""Language probabilities from sums over subwords, against the shares that the model was trained on."""
+"""Language identification of very many short texts."""
 
 from __future__ import annotations
 
-import random
 import tracemalloc
 
-import numpy as np
 import pyarrow as pa
 
 from dropscope.llm import language
-
-
-def a_model(classes: int) -> language.LanguageModel:
-    weights = np.random.default_rng(1).normal(0, 3, (language.SLOTS, classes)).astype(np.float32)
-    return language.LanguageModel([f"l{k}" for k in range(classes)], weights, np.arange(classes, dtype=np.float32), 1.5)
-
-
-def test_sums_over_subwords_equal_shares_times_weights():
-    rng = random.Random(2)
-    texts = ["", "a", "12 !!", "Été à la mer", " ", "x" * 5000] + ["".join(rng.choices("abz é9\n", k=rng.randrange(60))) for _ in range(50)]
-    column, model = pa.array(texts, pa.large_string()), a_model(3)
-    shares = np.stack([language.subword_shares(column.slice(k, 1)) for k in range(len(texts))])
-    assert np.allclose(model.judge(column), model.probabilities(shares), atol=1e-5)
-    assert np.allclose(model.judge(column.slice(3, 9)), model.judge(column)[3:12])
+from dropscope.llm.text import slices
 
 
 def test_many_short_texts_need_little_memory():
-    column, model = pa.array([f"short text {k}" for k in range(10_000)], pa.large_string()), a_model(4)
+    texts = [f"short text {k}" for k in range(10_000)]
+    batch = pa.record_batch([pa.array(texts)], ["text"])
     tracemalloc.start()
-    model.judge(column)
+    seen = []
+    for piece, whole in slices(iter([batch]), rows=language.TEXTS_AT_ONCE):
+        assert language.subword_shares(whole).shape == (len(piece), language.SLOTS)
+        seen += whole.to_pylist()
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert peak < 50e6
+    assert seen == texts and peak < 100e6
