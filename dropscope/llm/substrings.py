@@ -1,11 +1,15 @@
 """Removal of repeated passages by relative Lempel-Ziv parsing of the corpus against itself.
 
 Every document is parsed into factors: stretches copied from text that starts
-earlier in the corpus, as long as the copy goes on, and literal words between them.
-The reference is all earlier text, indexed in blocks of ``window`` words. Shorter
-copies never become factors, so a block is the smallest unit worth indexing. At the
-end of a factor the parser looks up the next block anew, so passages that span two
-factors are found as well.
+earlier in the corpus, and literal words between them. The reference is all earlier
+text, indexed in blocks of ``window`` words: the index leads from a block to the
+first place that holds it. A factor begins at a block with an earlier copy and goes
+on for as long as the text at that place goes on alike. At its end the parser looks up
+the next block anew, so passages that span two factors are found as well.
+
+Documents are compared by the first places of their blocks, not word by word: two blocks
+are equal if their first places are. Neighbouring blocks mostly have neighbouring first
+places, so a stretch of them takes one row.
 
 Only blocks that can occur twice are indexed. Of the short word sequences in a
 block, the one with the smallest hash is its anchor; equal blocks have equal
@@ -14,6 +18,7 @@ anchors, and blocks whose anchor occurs in one document only are left out.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +26,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropscope.llm.steps import written
 from dropscope.llm.text import Words, slices, split_words, window_minima
-from dropscope.session import materialize
+from dropscope.session import materialize, scratch_path
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
 
+FACTOR = {"start": pa.int32(), "length": pa.int32(), "source": pa.int64()}
 FACTORS = "array<struct<start:int,length:int,source:long>>"
 
+STRETCH = {"start": pa.int32(), "count": pa.int32(), "source": pa.int64(), "place": pa.int32()}
+STRETCHES = "array<struct<start:int,count:int,source:long,place:int>>"
+#: Neighbouring blocks whose first places are neighbours too: first block, number of blocks, document and place of the first one.
+Stretch = tuple[int, int, int, int]
+
 
 def block_anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the anchor of every block of ``window`` words within one text."""
@@ -76,21 +88,90 @@ def _blocks(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(find, "block long, doc_id long, start int")
 
 
-def parse(copied: dict[int, int], window: int) -> list[tuple[int, int, int]]:
-    """Greedy factors (start, length, source) from the blocks of a text that have an earlier copy.
+def stretches(starts: np.ndarray, sources: np.ndarray, places: np.ndarray) -> list[Stretch]:
+    """Join neighbouring blocks of a text whose first places are neighbours."""
+    starts, one = np.unique(starts, return_index=True)
+    sources, places = sources[one], places[one]
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(starts) != 1) | (np.diff(places) != 1) | (sources[1:] != sources[:-1])
+    at = np.flatnonzero(new)
+    return list(zip(starts[at].tolist(), np.diff(np.append(at, len(starts))).tolist(), sources[at].tolist(), places[at].tolist()))
+
+
+def with_repeats(copied: list[Stretch], starts: np.ndarray, places: np.ndarray, doc_id: int) -> list[Stretch]:
+    """Add the blocks that occur further up in the same text to those with a copy in another document."""
+    known = np.array(copied, np.int64).reshape(-1, 4)
+    within = np.arange(known[:, 1].sum()) - np.repeat(np.cumsum(known[:, 1]) - known[:, 1], known[:, 1])
+    each = np.repeat(known, known[:, 1], axis=0)
+    return stretches(np.concatenate([each[:, 0] + within, starts]), np.concatenate([each[:, 2], np.full(len(starts), doc_id)]),
+                     np.concatenate([each[:, 3] + within, places]))
+
 
-    ``copied`` maps the first word of such blocks to the document they come from.
+def parse(copied: list[Stretch], window: int, others: dict[int, list[Stretch]]) -> list[tuple[int, int, int]]:
+    """Greedy factors (start, length, source) of a text, given its blocks that have an earlier copy.
+
+    ``others`` holds the same of the documents copied from. Their remaining blocks are
+    first places themselves.
     """
-    factors: list[tuple[int, int, int]] = []
-    for start in sorted(copied):
-        source = copied[start]
-        if factors and factors[-1][2] == source and factors[-1][0] + factors[-1][1] == start + window - 1:
-            factors[-1] = (factors[-1][0], factors[-1][1] + 1, source)
-        else:
-            factors.append((start, window, source))
+    factors, k, done = [], 0, 0
+    while k < len(copied):
+        start, source, place = copied[k][0] + done, copied[k][2], copied[k][3] + done
+        reference, end = others.get(source, []), start
+        while k < len(copied) and copied[k][0] + done == end:
+            here, there = (copied[k][2], copied[k][3] + done), place + end - start
+            after = bisect_right(reference, there, key=lambda x: x[0])
+            room = reference[after][0] - there if after < len(reference) else copied[k][1]
+            first = source, there
+            if after and there < sum(reference[after - 1][:2]):
+                begin, count, *origin = reference[after - 1]
+                first, room = (origin[0], origin[1] + there - begin), begin + count - there
+            if here != first:
+                break
+            step = min(room, copied[k][1] - done)
+            end, done = end + step, done + step
+            if done == copied[k][1]:
+                k, done = k + 1, 0
+        factors.append((start, end - start + window - 1, source))
     return factors
 
 
+def _stretches(blocks: DataFrame) -> DataFrame:
+    """The stretches of each document (doc_id, stretches) that are copied from earlier text."""
+    first = (blocks.groupBy("block").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+             .where("first.doc_id < last").select("block", F.col("first.doc_id").alias("source"), F.col("first.start").alias("place")))
+    copied = (blocks.join(first, "block").where("doc_id > source OR start > place").groupBy("doc_id")
+              .agg(*[F.collect_list(c).alias(c) for c in ("start", "source", "place")]))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [batch.column(c) for c in ("start", "source", "place")]
+            found = [stretches(*[x[k].values.to_numpy() for x in lists]) for k in range(len(batch))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _structs(found, STRETCH)], ["doc_id", "stretches"])
+
+    return copied.mapInArrow(join, f"doc_id long, stretches {STRETCHES}")
+
+
+def _references(found: DataFrame) -> DataFrame:
+    """What the parser must know of other documents: doc_id and ``others``, the stretches of those it copies from.
+
+    Only texts where one stretch follows another without a gap need it; elsewhere a
+    factor ends with its stretch.
+    """
+    touching = F.exists(F.sequence(F.lit(1), F.size("stretches") - 1), lambda k: (
+        F.get("stretches", k)["start"] == F.get("stretches", k - 1)["start"] + F.get("stretches", k - 1)["count"]))
+    asked = (found.where(F.size("stretches") > 1).where(touching)
+             .select("doc_id", F.explode(F.array_distinct("stretches.source")).alias("source")).where("doc_id <> source"))
+    known = found.select(F.col("doc_id").alias("source"), "stretches")
+    return asked.join(known, "source").groupBy("doc_id").agg(F.collect_list(F.struct("source", "stretches")).alias("others"))
+
+
+def _structs(rows: list[list[tuple]], fields: dict[str, pa.DataType]) -> pa.ListArray:
+    """Lists of tuples as an Arrow column of lists of structs."""
+    parts = [pa.array([x[i] for row in rows for x in row], t) for i, t in enumerate(fields.values())]
+    cuts = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(cuts), pa.StructArray.from_arrays(parts, list(fields)))
+
+
 def _copies(docs: DataFrame) -> DataFrame:
     """Documents whose whole text equals that of one with a smaller id: doc_id and that ``original``.
 
@@ -120,11 +201,10 @@ def factorized(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low < high").select("anchor"))
     known = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    blocks = _blocks(originals.join(known, "doc_id"), window)
-    first = (blocks.groupBy("block").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-             .where("source < last").select("block", "source"))
-    copied = (blocks.join(first, "block").where("doc_id > source").groupBy("doc_id")
-              .agg(F.collect_list("start").alias("starts"), F.collect_list("source").alias("sources")))
+    path = scratch_path(docs.sparkSession, "passages")
+    blocks = written(_blocks(originals.join(known, "doc_id"), window), f"{path}/blocks")
+    found = written(_stretches(blocks), f"{path}/stretches")
+    copied = found.join(_references(found), "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, whole in slices(batches):
@@ -132,23 +212,27 @@ def factorized(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             at, hashes = words.grams(window)
             owner = words.text_of(at)
             order = np.lexsort((at, hashes, owner))
-            again = np.zeros(len(at), bool)
-            again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
-            again = at[again]
+            new = np.ones(len(at), bool)
+            new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (owner[order[1:]] != owner[order[:-1]])
+            first = np.empty(len(at), np.int64)
+            first[order] = at[order[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]]
+            again, origin = at[first != at], first[first != at]
             cuts = np.searchsorted(again, words.first)
-            ids, originals, starts, sources = (batch.column(c) for c in ("doc_id", "original", "starts", "sources"))
+            ids, originals, copied, others = (batch.column(c) for c in ("doc_id", "original", "stretches", "others"))
             removed, factors, left = [], [], []
             for k, text in enumerate(whole.cast(pa.large_binary()).to_pylist()):
                 own = text.split()
-                found = dict.fromkeys((again[cuts[k]:cuts[k + 1]] - words.first[k]).tolist(), ids[k].as_py())
-                if starts[k].is_valid:
-                    found |= zip(starts[k].values.to_pylist(), sources[k].values.to_pylist())
                 if originals[k].is_valid:
-                    found = {0: 0} if len(own) >= window else {}
-                    factors.append([(0, len(own), originals[k].as_py())] if found else [])
+                    factors.append([(0, len(own), originals[k].as_py())] if len(own) >= window else [])
                 else:
-                    factors.append(parse(found, window))
-                if found:
+                    # Repeats within the text are looked up in the row itself, as other rows may share its id.
+                    known = [tuple(x.values()) for x in copied[k].as_py() or [] if x["source"] != ids[k].as_py()]
+                    mine = slice(cuts[k], cuts[k + 1])
+                    if cuts[k] < cuts[k + 1]:
+                        known = with_repeats(known, again[mine] - words.first[k], origin[mine] - words.first[k], ids[k].as_py())
+                    sources = {x["source"]: [tuple(y.values()) for y in x["stretches"]] for x in others[k].as_py() or []}
+                    factors.append(parse(known, window, sources | {ids[k].as_py(): known}))
+                if factors[-1]:
                     kept, upto = [], 0
                     for start, length, _ in factors[-1]:
                         kept += own[upto:start]
@@ -158,11 +242,9 @@ def factorized(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                     kept = own
                 removed.append(len(own) - len(kept))
                 left.append(b" ".join(kept).decode())
-            parts = [pa.array([f[i] for fs in factors for f in fs], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.int64()))]
-            cuts = np.concatenate([[0], np.cumsum([len(f) for f in factors])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(np.diff(words.first)), pa.array(removed, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(cuts), pa.StructArray.from_arrays(parts, ["start", "length", "source"])),
+                 _structs(factors, FACTOR),
                  pa.array(left, pa.string())], ["doc_id", "n_words", "n_removed", "factors", "text"])
 
     return by_id.join(copied, "doc_id", "left").mapInArrow(
