@@ -5,13 +5,14 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from dropscope.model import REVENUE_ONLY, SALES_COLUMNS, Periods
+from dropscope.model import REVENUE_ONLY, SALES_COLUMNS, SALES_SCHEMA, Periods
 from dropscope.operators import checks
 from dropscope.operators import compare as cmp
 from dropscope.operators import prepare as prep
-from dropscope.plans import backtest, loading
+from dropscope.plans import backtest, jobs, loading
 from dropscope.sources.tables import table_scan
 
 
@@ -66,3 +67,10 @@ def test_backtest_equals_one_shock_per_scenario(spark, data_root):
         assert row["segment_change"] == (seg[0]["revenue_pct_change"] if seg else None)
         assert (row["detected_region"], row["detected_category"]) == (
             (worst[0]["region"], worst[0]["category"]) if worst else (None, None))
+
+
+def test_shock_check_leaves_the_number_of_tasks_to_spark(spark, tmp_path):
+    spark.createDataFrame([], SALES_SCHEMA).write.parquet(f"{tmp_path}/pos_transactions.parquet")
+    found = jobs.shock_determinism_check(spark, str(tmp_path))
+    assert "REPARTITION_BY_NUM" not in found._jdf.queryExecution().toString()
+    assert tuple(found.first()) == (0, 0)
