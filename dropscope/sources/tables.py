@@ -166,23 +166,27 @@ CSV_OPTIONS = {
 }
 
 
-def csv_sink(df: DataFrame, path: str, sources: Sequence[str] = ()) -> None:
+#: A quoted line break keeps a CSV file from being split between tasks, so files stay small.
+ROWS_PER_FILE = 500_000
+
+
+def csv_sink(df: DataFrame, path: str, sources: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write CSV files with one header line, replacing earlier output in ``path``.
 
     Missing directories are created. Nulls become empty fields, empty strings
     are written as "", values with commas, quotes or line breaks are quoted with
     inner quotes doubled, and edge spaces are kept, so every value reads back
-    unchanged with ``csv_read``.
+    unchanged with ``csv_read``. No file holds more than ``rows_per_file`` rows.
     """
     refuse_overwrite_of_source(path, sources)
     header = ",".join(map(_quoted, df.columns))
     line = F.concat_ws(",", *[_csv_field(f) for f in df.schema.fields])
-    # The low 33 bits number the rows of a task, and a task writes one file.
-    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    # The low 33 bits number the rows of a task, which begins a file every ``rows_per_file`` rows.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % rows_per_file == 0
     lines = df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
     if df.isEmpty():
         lines = df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1)
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    lines.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).text(path)
 
 
 def _quoted(name: str) -> str:

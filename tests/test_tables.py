@@ -148,3 +148,11 @@ def test_merge_restarts_after_a_stop_in_its_first_record(spark, sales):
     os.makedirs(target + "/applied/run=1/_temporary")
     assert upsert.upsert_run(spark, sales, target)
     assert upsert.latest_state(spark, target, SALES_SCHEMA).count() == 8
+
+
+def test_csv_files_stay_small_and_each_has_a_header(spark, sales):
+    out = tempfile.mkdtemp(prefix="csv-") + "/out"
+    tables.csv_sink(sales.coalesce(1), out, rows_per_file=4)
+    files = [x for x in os.listdir(out) if x.startswith("part-")]
+    assert len(files) == 3 and all(open(f"{out}/{x}", encoding="utf-8").readline().startswith("txn_id,") for x in files)
+    assert multiset_diff(sales, tables.csv_read(spark, out, SALES_SCHEMA)).count() == 0
