@@ -554,6 +554,7 @@ def transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         upsert.upsert_run(spark, df, target, until)
     # A repeated run finds every batch applied and changes nothing.
     upsert.upsert_run(spark, df, target, None)
+    upsert.settle(spark, target, df.schema)
     return upsert.latest_state(spark, target, df.schema)
 
 

@@ -156,3 +156,24 @@ def test_csv_files_stay_small_and_each_has_a_header(spark, sales):
     files = [x for x in os.listdir(out) if x.startswith("part-")]
     assert len(files) == 3 and all(open(f"{out}/{x}", encoding="utf-8").readline().startswith("txn_id,") for x in files)
     assert multiset_diff(sales, tables.csv_read(spark, out, SALES_SCHEMA)).count() == 0
+
+
+def test_upsert_writes_only_new_batches_until_it_settles(spark, sales):
+    target = tempfile.mkdtemp(prefix="ups-")
+    upsert.upsert_run(spark, sales, target)
+    first = set(os.listdir(f"{target}/data"))
+    newer = (sales.where("txn_id = 1").distinct()
+             .withColumns({"batch_id": F.lit(11).cast("long"), "units_sold": F.lit(5).cast("long"),
+                           "received_at": F.lit("2025-11-18 09:00:00").cast("timestamp_ntz")}))
+    # An older version that comes later never replaces a newer one.
+    older = (sales.where("txn_id = 2").withColumns({"batch_id": F.lit(12).cast("long"), "units_sold": F.lit(9).cast("long"),
+             "received_at": F.lit("2025-11-16 09:00:00").cast("timestamp_ntz")}))
+    upsert.upsert_run(spark, newer.unionByName(older), target)
+    (second,) = set(os.listdir(f"{target}/data")) - first
+    assert spark.read.parquet(f"{target}/data/{second}").count() == 2
+    want = current_versions(sales.unionByName(newer).unionByName(older))
+    assert multiset_diff(upsert.latest_state(spark, target, SALES_SCHEMA), want).count() == 0
+    assert upsert.settle(spark, target, SALES_SCHEMA) and not upsert.settle(spark, target, SALES_SCHEMA)
+    settled = upsert.latest_state(spark, target, SALES_SCHEMA)
+    assert multiset_diff(settled, want).count() == 0
+    assert "Aggregate" not in settled._jdf.queryExecution().toString()
