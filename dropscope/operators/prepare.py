@@ -127,8 +127,9 @@ def dimension_grid(spark: SparkSession, start: dt.date, days: int, stores: DataF
     replicated = stores.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     keyed = products.withColumn("_b", F.pmod(F.xxhash64(*products.columns), F.lit(buckets)).cast("int"))
     pairs = replicated.join(keyed, "_b").drop("_b")
-    # Dates and shifts multiply the pairs locally, after the only shuffle.
-    return (pairs.withColumn("sale_date", F.explode(dates))
+    # The pairs are few bytes, which Spark would leave to one task; dates and shifts multiply them there.
+    tasks = max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (pairs.repartition(tasks).withColumn("sale_date", F.explode(dates))
             .withColumn("shift", F.explode(F.array(*[F.lit(s) for s in shifts]))))
 
 

@@ -6,6 +6,8 @@ import datetime as dt
 import math
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from dropscope.operators import prepare as prep
 from dropscope.operators.checks import multiset_diff
 
@@ -83,3 +85,10 @@ def test_period_label_drops_other_dates(spark):
                                "sale_date date")
     got = [(r["sale_date"].day, r["period"]) for r in prep.period_label(df, "sale_date", dt.date(2025, 11, 17)).orderBy("sale_date").collect()]
     assert got == [(17, "Week_1"), (23, "Week_1"), (24, "Week_2"), (30, "Week_2")]
+
+
+def test_dimension_grid_is_made_by_many_tasks(spark):
+    stores = spark.createDataFrame([("North", f"N-{i}") for i in range(8)], "region string, store_id string")
+    products = spark.createDataFrame([("Dairy", f"Milk {i}") for i in range(8)], "category string, product_name string")
+    grid = prep.dimension_grid(spark, dt.date(2025, 11, 3), 4, stores, products, ["early", "late"])
+    assert grid.select(F.spark_partition_id()).distinct().count() > 20 and grid.count() == 8 * 8 * 4 * 2
