@@ -25,7 +25,7 @@ from dropscope.operators import estimate as est
 from dropscope.operators import prepare as prep
 from dropscope.plans import analysis as an
 from dropscope.plans import backtest, loading
-from dropscope.session import materialize, scratch_path
+from dropscope.session import materialize, scratch_path, setting
 from dropscope.sources import csv_feed, tables, upsert
 from dropscope.sources.tables import table_scan
 
@@ -457,7 +457,9 @@ def _quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_split(spark: SparkSession, tagged: DataFrame, purpose: str) -> DataFrame:
     """Store rows in one write, split by whether they lack a ``reason`` to reject them; returns them with ``clean``."""
     out = scratch_path(spark, purpose)
-    tagged.withColumn("clean", F.col("reason").isNull()).write.partitionBy("clean").parquet(out)
+    # With a file open for each part, tasks needn't sort their rows by part first.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        tagged.withColumn("clean", F.col("reason").isNull()).write.partitionBy("clean").parquet(out)
     return spark.read.schema(tagged.schema.add("clean", "boolean")).parquet(out)
 
 

@@ -74,3 +74,13 @@ def test_shock_check_leaves_the_number_of_tasks_to_spark(spark, tmp_path):
     found = jobs.shock_determinism_check(spark, str(tmp_path))
     assert "REPARTITION_BY_NUM" not in found._jdf.queryExecution().toString()
     assert tuple(found.first()) == (0, 0)
+
+
+def test_split_is_stored_without_sorting_rows_by_part(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    writers = F.udf(lambda: TaskContext.get().getLocalProperty(name))
+    rows = spark.createDataFrame([(1, None), (2, "zero_units"), (3, None)], "n int, reason string").withColumn("writers", writers())
+    stored = jobs._stored_split(spark, rows, "split-test")
+    assert sorted((r["n"], r["clean"], r["writers"]) for r in stored.collect()) == [(1, True, "2"), (2, False, "2"), (3, True, "2")]
+    assert spark.conf.get(name) == before
