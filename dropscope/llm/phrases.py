@@ -2,8 +2,9 @@
 
 Texts are cut into pieces at punctuation and line ends. Words are counted first; a word
 that is too rare for any phrase then ends a piece. Each task puts the pieces of some
-million words into an index that can extend a phrase by a word on either side, counts
-all phrases of two and three words, and Spark adds up the counts of all tasks.
+million words into an index that can extend a phrase by a word on either side and counts
+all phrases of two and three words. The counts are dealt by phrase into buckets, a row for
+each bucket and index, and those of a bucket are added up together.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,8 @@ REPORTED = 2000
 NUMBERED = 1 << 20
 #: Words of one index.
 INDEX_WORDS = 1 << 19
-BATCH_ROWS = 1 << 17
+#: Words of the texts for each bucket of phrase counts, and the least number of buckets.
+BUCKET_WORDS, LEAST_BUCKETS = 1 << 18, 64
 
 _BITS = 21
 _BREAKS = np.zeros(256, bool)
@@ -184,15 +187,42 @@ def _pieces(batch: pa.RecordBatch, whole: pa.Array, known: np.ndarray, complete:
     return out[needed]
 
 
+def bucketed(phrases: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """Deal phrases into buckets by their words: the number of each bucket in use, and its columns as bytes.
+
+    ``phrases`` has a column for each phrase, with its count in the last row.
+    """
+    key = np.zeros(phrases.shape[1], np.uint64)
+    for row in phrases[:-1]:
+        key = mix(key + row.view(np.uint64))
+    bucket = (key % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    dealt = phrases[:, order]
+    cuts = [*np.flatnonzero(np.diff(bucket[order], prepend=buckets)).tolist(), len(order)]
+    for start, end in pairwise(cuts):
+        yield int(bucket[order[start]]), dealt[:, start:end].tobytes()
+
+
+def summed(parts: list[bytes], rows: int) -> np.ndarray:
+    """Put columns of ``rows`` rows from ``bucketed`` together and add up the counts of equal phrases."""
+    phrases = np.concatenate([np.frombuffer(part, np.int64).reshape(rows, -1) for part in parts], axis=1)
+    phrases = phrases[:, np.argsort(phrases[0]) if rows == 2 else np.lexsort(phrases[:-1])]
+    first = np.ones(phrases.shape[1], bool)
+    first[1:] = (phrases[:-1, 1:] != phrases[:-1, :-1]).any(axis=0)
+    at = np.flatnonzero(first)
+    return np.vstack([phrases[:-1, at], np.add.reduceat(phrases[-1], at)])
+
+
 def frequent_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST_COUNT, numbered: int = NUMBERED,
                      index_words: int = INDEX_WORDS) -> DataFrame:
     """Phrases of two and three words with ``least`` uses or more: w1, w2, w3 (0 for two words), n.
 
     ``words`` has the keys and counts of all words that are as frequent. Three short numbers
-    fit one column, which keeps the exchanged rows small.
+    are packed into one, which keeps the exchanged rows small.
     """
     keys, complete = _numbered(words, numbered)
     known = docs.sparkSession.sparkContext.broadcast(keys)
+    buckets = max(LEAST_BUCKETS, (words.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS)
 
     def counted(ids: np.ndarray) -> Iterator[np.ndarray]:
         names = np.unique(ids[ids != 0])
@@ -210,12 +240,14 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST_COUNT
             if start and ids[start - overlap:start].all():
                 # Both indexes have counted this pair.
                 tables.append(np.array([[*ids[start - overlap:start], 0, -1]]).T)
-            for *w, n in tables:
-                short = np.all(np.stack(w) >= 0, axis=0)
-                columns = [np.where(short, w[0] << 2 * _BITS | w[1] << _BITS | w[2], w[0]), np.where(short, 0, w[1]),
-                           np.where(short, 0, w[2]), n]
-                for at in range(0, len(n), BATCH_ROWS):
-                    yield pa.RecordBatch.from_arrays([pa.array(c[at:at + BATCH_ROWS]) for c in columns], ["a", "b", "c", "n"])
+            for table in tables:
+                short = np.all(table[:LONGEST] >= 0, axis=0)
+                w1, w2, w3, n = table[:, short]
+                for part in (np.stack([w1 << 2 * _BITS | w2 << _BITS | w3, n]), table[:, ~short]):
+                    if dealt := [*bucketed(part, buckets)]:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([b for b, _ in dealt], pa.int64()), pa.array([len(part)] * len(dealt), pa.int64()),
+                             pa.array([x for _, x in dealt], pa.binary())], ["bucket", "width", "phrases"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -228,19 +260,18 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST_COUNT
         if size:
             yield from rows(held)
 
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, c, n = (batch.column(k).to_numpy() for k in ("a", "b", "c", "n"))
-            packed = b == 0
-            w = [np.where(packed, x, y) for x, y in zip(
-                (a >> 2 * _BITS, a >> _BITS & (1 << _BITS) - 1, a & (1 << _BITS) - 1), (a, b, c), strict=True)]
-            names = np.concatenate([[0], known.value])
-            yield pa.RecordBatch.from_arrays([pa.array(np.where(x > 0, names[np.maximum(x, 0)], x)) for x in w] + [pa.array(n)],
-                                             ["w1", "w2", "w3", "n"])
-
-    rows_ = _plain(docs).mapInArrow(count, "a long, b long, c long, n long")
-    return (rows_.groupBy("a", "b", "c").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .mapInArrow(named, "w1 long, w2 long, w3 long, n long"))
+    def add(bucket: pa.Table) -> pa.Table:
+        found = summed([x.as_buffer() for x in bucket.column("phrases")], bucket.column("width")[0].as_py())
+        found = found[:, found[-1] >= least]
+        if len(found) == 2:
+            a, n = found
+            found = np.stack([a >> 2 * _BITS, a >> _BITS & (1 << _BITS) - 1, a & (1 << _BITS) - 1, n])
+        names = np.concatenate([[0], known.value])
+        w = [np.where(x > 0, names[np.maximum(x, 0)], x) for x in found[:-1]]
+        return pa.table([*map(pa.array, w), pa.array(found[-1])], ["w1", "w2", "w3", "n"])
+
+    return (_plain(docs).mapInArrow(count, "bucket long, width long, phrases binary").groupBy("bucket", "width")
+            .applyInArrow(add, "w1 long, w2 long, w3 long, n long"))
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, inside: int = MOST_INSIDE, reported: int = REPORTED,

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from dropscope.llm import phrases
@@ -58,3 +59,18 @@ def test_equals_plain_counting(spark, numbered, index_words):
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+@pytest.mark.parametrize("words", [1, 3])
+def test_counts_travel_in_one_row_for_each_bucket(words):
+    rng = np.random.default_rng(3)
+    tables = [np.vstack([rng.integers(-5, 5, (words, 4000)), rng.integers(1, 9, 4000)]) for _ in range(2)]
+    dealt = [list(phrases.bucketed(table, 8)) for table in tables]
+    assert all(len(rows) == len({bucket for bucket, _ in rows}) <= 8 for rows in dealt)
+    got, plain = [], Counter()
+    for bucket in range(8):
+        if parts := [part for rows in dealt for b, part in rows if b == bucket]:
+            got += [(tuple(column[:-1]), column[-1]) for column in phrases.summed(parts, words + 1).T.tolist()]
+    for column in np.hstack(tables).T.tolist():
+        plain[tuple(column[:-1])] += column[-1]
+    assert sorted(got) == sorted(plain.items())
