@@ -26,10 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dropscope.functions.frames import semi_join_on
 from dropscope.operators.prepare import current_versions
+from dropscope.session import materialize
 from dropscope.sources.tables import table_scan
 
 BUCKETS = 64
+#: Ids of 8 bytes that are sent to every task at most.
+BROADCAST_BATCHES = 2_000_000
 _RECORD = "run long, folder string, buckets int, bucket int, batch long, whole boolean"
 
 
@@ -92,6 +96,22 @@ def _record(spark: SparkSession, records: DataFrame | None, target: str, folder:
      .coalesce(1).write.mode("append").parquet(f"{target}/applied"))
 
 
+def pending_batches(source: DataFrame, records: DataFrame | None, until: dt.datetime | None, version: str, batch: str) -> DataFrame:
+    """The ids of the batches that a run has to merge, worked out once."""
+    found = source.groupBy(batch).agg(F.min(version).alias("_first"))
+    if records is not None:
+        done = records.where("batch IS NOT NULL").select(F.col("batch").alias(batch)).distinct()
+        found = found.join(done, batch, "left_anti")
+    if until is not None:
+        found = found.where(F.col(batch).isNotNull() & (F.col("_first") < F.lit(until).cast("timestamp_ntz")))
+    return materialize(found.select(batch))
+
+
+def rows_of(source: DataFrame, batches: DataFrame, batch: str, most: int = BROADCAST_BATCHES) -> DataFrame:
+    """The rows of some batches; up to ``most`` ids go to the rows, which then needn't be shuffled to meet them."""
+    return semi_join_on(source, batches, [batch], chosen_is_tiny=batches.count() <= most)
+
+
 def upsert_run(spark: SparkSession, source: DataFrame, target: str, until: dt.datetime | None = None,
                key: str = "txn_id", version: str = "received_at", batch: str = "batch_id", buckets: int = BUCKETS) -> bool:
     """Merge the pending batches of ``source`` into the target; True when a run was finished.
@@ -102,21 +122,16 @@ def upsert_run(spark: SparkSession, source: DataFrame, target: str, until: dt.da
     never replaces a newer one. A target keeps the number of buckets of its first run.
     """
     records = _records(spark, target)
-    pending = source
     if records is not None:
-        done = records.where("batch IS NOT NULL").select(F.col("batch").alias(batch)).distinct()
-        pending = source.join(done, batch, "left_anti").select(source.columns)
         buckets = records.agg(F.max("buckets")).first()[0]
-    if until is not None:
-        started = pending.groupBy(batch).agg(F.min(version).alias("_first"))
-        early = started.where(F.col("_first") < F.lit(until).cast("timestamp_ntz")).select(batch)
-        pending = pending.join(early, batch, "left_semi").select(source.columns)
+    batches = pending_batches(source, records, until, version, batch)
+    pending = rows_of(source, batches, batch)
     bucket = _bucket(key, buckets)
     touched = [r[0] for r in pending.select(bucket.alias("bucket")).distinct().collect()]
     if not touched:
         return False
     folder = _write(pending, target, bucket, key, version)
-    took = pending.select(F.col(batch).cast("long").alias("batch")).distinct()
+    took = batches.select(F.col(batch).cast("long").alias("batch"))
     _record(spark, records, target, folder, buckets, touched, whole=False, took=took)
     return True
 

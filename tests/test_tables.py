@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dropscope.model import SALES_SCHEMA
 from dropscope.operators.checks import multiset_diff
 from dropscope.operators.prepare import current_versions
+from dropscope.session import setting
 from dropscope.sources import tables, upsert
 
 
@@ -177,3 +178,12 @@ def test_upsert_writes_only_new_batches_until_it_settles(spark, sales):
     settled = upsert.latest_state(spark, target, SALES_SCHEMA)
     assert multiset_diff(settled, want).count() == 0
     assert "Aggregate" not in settled._jdf.queryExecution().toString()
+
+
+def test_upsert_finds_rows_of_pending_batches_without_a_shuffle(spark, sales):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as for a large table
+        batches = upsert.pending_batches(sales, None, None, "received_at", "batch_id")
+        few = upsert.rows_of(sales, batches, "batch_id")
+        many = upsert.rows_of(sales, batches, "batch_id", most=0)
+        assert "SortMergeJoin" not in few._jdf.queryExecution().executedPlan().toString()
+        assert few.count() == many.count() == sales.count()
