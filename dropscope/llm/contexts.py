@@ -42,8 +42,11 @@ def grams(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, pair long, before long, word long, uses long")
 
 
-def discount_of(counts: DataFrame) -> float:
-    once, twice = counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+def once_and_twice(counts: DataFrame) -> tuple[int, int]:
+    return tuple(counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+
+
+def discount_of(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
 
 
@@ -69,7 +72,8 @@ class Contexts:
         self.pairs = counts.withColumns({"t": F.lit(1.0), "mean": F.lit(0.0)})
         self.singles = keep(counts.groupBy("before", "word").agg(F.count("*").cast("double").alias("n"))
                             .withColumns({"t": F.lit(1.0), "mean_n": F.lit(0.0), "mean": F.lit(0.0)}))
-        self.discounts = discount_of(counts), discount_of(self.singles)
+        self.sizes = [*once_and_twice(counts), *once_and_twice(self.singles)]
+        self.discounts = discount_of(*self.sizes[:2]), discount_of(*self.sizes[2:])
 
     def customers(self) -> DataFrame:
         """The tables that send their word to the word model: word and n."""

@@ -27,17 +27,22 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropscope.llm.contexts import Contexts, grams
+from dropscope.llm.contexts import Contexts, discount_of, grams
+from dropscope.llm.dealt import NUMBERED, Dealer, DealtContexts, Numbers, numbered_texts, read_texts
 from dropscope.llm.language import held_out
 from dropscope.llm.seating import STRENGTH, seat
+from dropscope.llm.steps import written
 from dropscope.llm.text import byte_view, mix, slices, split_words
 from dropscope.session import scratch_path
 
 SWEEPS, KEPT = 4, 2
 LETTER_DISCOUNT = 0.5
+#: Uses of a word up to which all that follows it is seated within one task.
+FOLLOWERS = 1 << 23
 
 SYMBOLS, END = 48, 47
 #: Letters that a spelling probability looks at, its own included.
@@ -218,22 +223,51 @@ def _scaled(words: DataFrame, model: WordModel, sweep: Sweep) -> Sweep:
     return sweep
 
 
-def score(docs: DataFrame, training: Column, sweeps: int = SWEEPS) -> DataFrame:
+def plain_scores(texts: DataFrame, numbers: Broadcast, counts: DataFrame, tokens: int, types: int) -> DataFrame:
+    """Scores by smoothed counts, in parts: doc_id, n_tokens, n_known and base_score."""
+    floor = float(tokens + 0.1 * (types + 1))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.append(numbers.value.counts, 0)
+        weights = np.append(np.log10((counts[:-1] + 0.1) / floor), 0.0)
+        for ids, flags, sizes, words, rare in read_texts(batches, len(counts) - 1):
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            others = text[words >= len(counts) - 1]
+            words = np.minimum(words, len(counts) - 1)
+            # A row for each text, then one for each word without a number.
+            whose = np.append(np.arange(len(sizes)), others)
+            more = np.zeros(len(others), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[whose], mask=(flags[whose] & 2) > 0), pa.array(np.append(np.zeros(len(sizes), np.int64), rare.view(np.int64)),
+                                                                             mask=np.arange(len(whose)) < len(sizes)),
+                 pa.array(np.append(sizes, more)), pa.array(np.append(np.bincount(text, counts[words] > 0, len(sizes)).astype(np.int64), more)),
+                 pa.array(np.append(np.bincount(text, weights[words], len(sizes)), more))],
+                ["doc_id", "word", "n_tokens", "n_known", "base_score"])
+
+    rows = texts.mapInArrow(add, "doc_id long, word long, n_tokens long, n_known long, base_score double")
+    other = F.log10((F.coalesce("seen", F.lit(0)) + 0.1) / floor)
+    return rows.join(counts.select("word", F.col("n").alias("seen")), "word", "left").groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.col("seen").isNotNull().cast("long")).alias("n_known"),
+        F.sum(F.when(F.col("word").isNull(), F.col("base_score")).otherwise(other)).alias("base_score"))
+
+
+def score(docs: DataFrame, training: Column, sweeps: int = SWEEPS, numbered: int = NUMBERED, followers: int = FOLLOWERS) -> DataFrame:
     """Score each text by a model of the texts for which ``training`` holds.
 
     Returns doc_id, n_tokens (words and one end), n_known (those that occur in
     training), train_tokens, base_score (by smoothed counts) and score, both log10
     probabilities of the whole text. A null text is an empty one. Rows that repeat
     an id count as one document. Without training texts all words are unknown.
+
+    ``numbered`` words at most get a short number. What follows a word is seated within
+    one task, but for words with more than ``followers`` uses Spark spreads it over many.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "words")
     steps = count()
 
     def keep(rows: DataFrame) -> DataFrame:
-        at = f"{path}/{next(steps)}"
-        rows.write.parquet(at)
-        return spark.read.parquet(at)
+        return written(rows, f"{path}/{next(steps)}")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, whole in slices(batches, "spelled"):
@@ -242,11 +276,10 @@ def score(docs: DataFrame, training: Column, sweeps: int = SWEEPS) -> DataFrame:
     counts = keep(count_words(docs.where(training)).withColumnRenamed("word", "spelled")
                   .mapInArrow(hashed, "spelled string, n long, word long"))
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    contexts = Contexts(keep(grams(docs.where(training)).groupBy("pair", "before", "word").agg(F.sum("uses").alias("n"))), keep)
 
-    def word_model() -> tuple[DataFrame, float]:
-        """Probabilities of the known words and of any other, given the tables of the contexts."""
-        customers = keep(counts.select("word", "spelled").join(contexts.customers(), "word").select(F.col("spelled").alias("word"), "n"))
+    def word_model(customers: DataFrame) -> tuple[DataFrame, float]:
+        """Probabilities of the known words and of any other, given the words that contexts ask for."""
+        customers = keep(counts.select("word", "spelled").join(customers, "word").select(F.col("spelled").alias("word"), "n"))
         model = sample(customers, sweeps)
         shipped = spark.sparkContext.broadcast(model)
 
@@ -257,20 +290,40 @@ def score(docs: DataFrame, training: Column, sweeps: int = SWEEPS) -> DataFrame:
 
         return keep(customers.mapInArrow(rate, "word long, chance double")), 10.0 ** model.unknown()
 
-    words, unknown = word_model()
+    table = Numbers(counts, numbered)
+    numbers = spark.sparkContext.broadcast(table)
+    texts = keep(numbered_texts(docs, training, numbers))
+    common = table.words[table.counts > followers]
+    dealt = DealtContexts(texts, Dealer(numbers, tokens, common), keep)
+    customers, sizes = dealt.start()
+    spread = None
+    if len(common):
+        after_common = F.col("before").isin(common.view(np.int64).tolist())
+        spread = Contexts(keep(grams(docs.where(training)).where(after_common).groupBy("pair", "before", "word")
+                               .agg(F.sum("uses").alias("n"))), keep)
+        sizes = [a + b for a, b in zip(sizes, spread.sizes, strict=True)]
+
+    def together(customers: DataFrame) -> DataFrame:
+        return customers.unionByName(spread.customers()).groupBy("word").agg(F.sum("n").alias("n")) if spread else customers
+
+    discounts = discount_of(*sizes[:2]), discount_of(*sizes[2:])
     kept = min(KEPT, sweeps)
-    for number in range(sweeps):
-        contexts.sweep(words, number, 1 / kept if number >= sweeps - kept else 0.0)
-    words, unknown = word_model()
-    rated = contexts.log10(grams(docs), words, unknown)
-    floor = float(tokens + 0.1 * (types + 1))
-    known = counts.select("word", F.col("n").alias("seen"))
-    return rated.join(known, "word", "left").groupBy("doc_id").agg(
-        F.sum("uses").alias("n_tokens"),
-        F.sum(F.when(F.col("seen").isNotNull(), F.col("uses")).otherwise(0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        F.sum(F.col("uses") * F.log10((F.coalesce("seen", F.lit(0)) + 0.1) / floor)).alias("base_score"),
-        F.sum(F.col("uses") * F.col("chance")).alias("score"))
+    shares = [1 / kept if number >= sweeps - kept else 0.0 for number in range(sweeps)]
+    first = word_model(together(customers))
+    if spread:
+        spread.discounts = discounts
+        for number, share in enumerate(shares):
+            spread.sweep(first[0], number, share)
+    last = word_model(together(dealt.customers(*first, discounts, shares)))
+    scores = dealt.scores([first, last], discounts, shares)
+    if spread:
+        rated = spread.log10(grams(docs).where(after_common), *last)
+        scores = scores.unionByName(rated.select("doc_id", (F.col("uses") * F.col("chance")).alias("score")))
+    plain = plain_scores(texts, numbers, counts, tokens, types).withColumn("score", F.lit(0.0))
+    nothing = {"n_tokens": F.lit(0), "n_known": F.lit(0), "base_score": F.lit(0.0)}
+    return plain.unionByName(scores.withColumns(nothing)).groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

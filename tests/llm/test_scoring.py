@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from dropscope.llm import contexts, scoring
+from dropscope.session import checkpoint_root
 
 
 def test_shuffled_texts_score_lower(spark):
@@ -42,3 +44,24 @@ def test_chances_of_all_words_add_up_to_one_after_any_words(spark):
     asked = before.crossJoin(known.union(spark.createDataFrame([(5,)], "word long")))
     sums = model.log10(asked, words, chance).groupBy("pair").agg(F.sum(F.pow(F.lit(10.0), "chance")).alias("total")).collect()
     assert len(sums) > 20 and all(abs(r["total"] - 1) < 1e-9 for r in sums)
+
+
+def test_seating_within_tasks_and_across_them_gives_equal_scores_and_stores_no_sweeps(spark):
+    rng = random.Random(8)
+    rows = [(i % 70 if i else None, " ".join(f"w{min(rng.randrange(40), rng.randrange(40))}" for _ in range(rng.randrange(30))) if i % 9 else None)
+            for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    root = Path(checkpoint_root(spark).removeprefix("file:"), "dropscope", "words")
+
+    def run(**limits):
+        before = set(root.glob("*"))
+        found = {r["doc_id"]: r for r in scoring.score(docs, F.col("doc_id") % 5 > 0, **limits).collect()}
+        path, = set(root.glob("*")) - before
+        return found, len([*path.iterdir()])
+
+    within, tables = run()
+    across, _ = run(numbered=12, followers=20)
+    assert within.keys() == across.keys() and None in within
+    for key, row in within.items():
+        assert all(abs(row[c] - across[key][c]) < 1e-9 for c in ("n_tokens", "n_known", "base_score", "score"))
+    assert run(sweeps=2)[1] == tables
