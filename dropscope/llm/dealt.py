@@ -20,11 +20,11 @@ from dropscope.llm.seating import STRENGTH, seat
 from dropscope.llm.text import mix, slices, split_words
 
 #: Words that get a short number, the more frequent the smaller; all others are written as hashes.
-NUMBERED = 1 << 20
+NUMBERED = 1 << 19
 #: Words that are dealt at once.
 HELD_WORDS = 1 << 20
 #: Words of the texts for each bucket, and the least number of buckets.
-BUCKET_WORDS, LEAST_BUCKETS = 1 << 21, 32
+BUCKET_WORDS, LEAST_BUCKETS = 1 << 20, 32
 
 _PAIR_BASE = np.uint64(0x9E3779B97F4A7C15)
 _DEALT = "bucket long, docs binary, size long, codes binary, rare binary"
@@ -43,7 +43,8 @@ class Numbers:
             if total > most:
                 break
             least = found
-        chosen = counts.where((step >= least) | (F.col("word") == 0)).select("word", "n").toArrow()
+        self.least = least
+        chosen = counts.where(self.has("n")).select("word", "n").toArrow()
         words, n = chosen.column("word").to_numpy().view(np.uint64), chosen.column("n").to_numpy()
         order = np.lexsort([words, -n])
         order = order[words[order] != 0]
@@ -57,10 +58,13 @@ class Numbers:
         at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
         return np.where(self.sorted[at] == hashes, self.order[at], len(self.words)).astype(np.uint32)
 
+    def has(self, uses: str) -> Column:
+        """Whether a row's ``word``, which has the count ``uses``, is numbered."""
+        return (F.floor(F.log2(uses)) >= self.least) | (F.col("word") == 0)
+
     def chances(self, words: DataFrame, unknown: float) -> np.ndarray:
-        """The column chance of ``words`` in the order of the numbers, and ``unknown`` for words that aren't there."""
-        known = words.sparkSession.createDataFrame(pa.table({"word": self.words.view(np.int64)}))
-        found = words.join(F.broadcast(known), "word").select("word", "chance").toArrow()
+        """The column chance of ``words`` in the order of the numbers, then ``unknown``, which words that aren't there get too."""
+        found = words.where(self.has("uses")).select("word", "chance").toArrow()
         out = np.full(len(self.words) + 1, unknown)
         out[self.codes(found.column("word").to_numpy().view(np.uint64))] = found.column("chance").to_numpy()
         return out
@@ -117,8 +121,8 @@ def read_texts(batches: Iterator[pa.RecordBatch], numbered: int) -> Iterator[tup
     for batch in batches:
         for ids, flags, sizes, rare, codes in zip(*batch.columns, strict=True):
             sizes, rare = np.frombuffer(sizes.as_buffer(), np.int64), np.frombuffer(rare.as_buffer(), np.uint64)
-            words = unpack(codes.as_buffer(), 1, int(sizes.sum()))[0].astype(np.int64)
-            words[words == numbered] += np.arange(len(rare))
+            words = unpack(codes.as_buffer(), 1, int(sizes.sum()))[0].copy()
+            words[words == numbered] += np.arange(len(rare), dtype=np.uint32)
             yield np.frombuffer(ids.as_buffer(), np.int64), np.frombuffer(flags.as_buffer(), np.uint8), sizes, words, rare
 
 
@@ -136,13 +140,14 @@ class Dealer:
         for ids, flags, sizes, words, rare in read_texts(batches, len(known)):
             names = np.append(known, rare)
             first = np.cumsum(sizes) - sizes
-            before = np.append(0, words[:-1])
-            second = np.append(0, before[:-1])
+            before = np.append(np.uint32(0), words[:-1])
+            second = np.append(np.uint32(0), before[:-1])
             second[first] = 0
-            text = np.repeat(np.arange(len(sizes)), sizes)
+            text = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
             # The bucket of each numbered word and of each rare one.
             bucket = (mix(names + np.uint64(1)) % np.uint64(self.buckets)).astype(np.int32)
-            bucket[np.isin(names, self.common)] = -1
+            if len(self.common):
+                bucket[np.isin(names, self.common)] = -1
             bucket = bucket[before]
             kept = bucket >= 0
             if train:
@@ -160,7 +165,7 @@ class Dealer:
                 out = []
                 for start, end in zip(cuts[:-1], cuts[1:], strict=True):
                     part = columns[:, start:end]
-                    new = np.diff(part[0], prepend=-1) > 0
+                    new = changes(part[0])
                     own = part[0][new]
                     words = part[1:]
                     out.append((int(bucket[start]), ids[own].tobytes() + flags[own].tobytes(), end - start,
@@ -183,14 +188,29 @@ class Dealer:
         return texts.mapInArrow(find, "bucket long, word long").distinct()
 
 
-def classes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of one of each different key, and for every key the number of its like."""
-    order = np.argsort(keys)
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[order[1:]] != keys[order[:-1]]
-    number = np.empty(len(keys), np.int64)
-    number[order] = np.cumsum(new) - 1
-    return order[new], number
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([x[1:] != x[:-1] for x in columns], axis=0)
+    return new
+
+
+def dense(numbers: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of ``numbers``, which are below ``size``, and the place of each number among them."""
+    used = np.zeros(size, bool)
+    used[numbers] = True
+    return np.flatnonzero(used), (np.cumsum(used, dtype=np.int32) - 1)[numbers]
+
+
+def sorted_by(*columns: np.ndarray) -> np.ndarray:
+    """The order of rows by columns of whole numbers from 0, the first column first."""
+    bits = [int(x.max()).bit_length() for x in columns]
+    if sum(bits) > 63:
+        return np.lexsort(columns[::-1])
+    key = columns[0].astype(np.int64)
+    for column, width in zip(columns[1:], bits[1:], strict=True):
+        key = key << width | column
+    return np.argsort(key)
 
 
 class Restaurants:
@@ -198,65 +218,85 @@ class Restaurants:
 
     def __init__(self, rows: pa.Table, words: np.ndarray):
         """``words`` has the hashes of the numbered words."""
-        texts, parts, codes, ids, flags = 0, [], [], [], []
-        for docs, size, data, rare in zip(*(rows.column(c) for c in ("docs", "size", "codes", "rare")), strict=True):
-            new, *found = unpack(data.as_buffer(), 4, size.as_py())
-            found = np.stack(found)
-            names = np.append(words, np.uint64(0))[found]
-            names[found == len(words)] = np.frombuffer(rare.as_buffer(), np.uint64)
+        texts, parts, rare, ids, flags = 0, [], [], [], []
+        for docs, size, data, others in zip(*(rows.column(c) for c in ("docs", "size", "codes", "rare")), strict=True):
+            part = unpack(data.as_buffer(), 4, size.as_py()).copy()
+            part[0] = np.cumsum(part[0]) - 1 + texts
             docs = docs.as_py()
             ids.append(np.frombuffer(docs, np.int64, len(docs) // 9))
             flags.append(np.frombuffer(docs, np.uint8, offset=len(docs) // 9 * 8))
-            parts.append((np.cumsum(new, dtype=np.int64) - 1 + texts, *names))
-            codes.append(found[2])
+            rare.append(np.frombuffer(others.as_buffer(), np.uint64))
+            parts.append(part)
             texts += len(ids[-1])
         self.ids, self.flags = np.concatenate(ids), np.concatenate(flags)
-        self.text, second, before, word = (np.concatenate(x) for x in zip(*parts, strict=True))
-        pair = mix(second * _PAIR_BASE + before)
-        at, self.triple = classes(mix(mix(pair + word) + before))
-        self.n = np.bincount(self.triple, (self.flags & 1)[self.text], len(at))
-        pair, before, word, code = pair[at], before[at], word[at], np.concatenate(codes)[at]
-        pairs, self.pair = classes(pair)
-        self.pairs = len(pairs)
-        # Only words that occur again can have more than one table.
-        self.again = np.flatnonzero(self.n > 1)
-        self.seeds = (mix(pair) + word)[self.again]
-        at, self.single = classes(mix(before * _PAIR_BASE + word))
-        self.word = word[at]
-        self.single_seeds = mix(before[at]) + self.word
-        befores, self.before = classes(before[at])
-        self.befores = len(befores)
+        # Words without a number get one that holds within the bucket.
+        rare, place = np.unique(np.concatenate(rare), return_inverse=True)
+        done = 0
+        for part in parts:
+            other = part[1:] == len(words)
+            count = np.count_nonzero(other)
+            part[1:][other] += place[done:done + count].astype(np.uint32)
+            done += count
+        text, second, before, word = np.concatenate(parts, axis=1)
+        del parts, part
+        self.numbered, self.names = len(words), np.append(words, rare)
+        seconds, second = dense(second, len(self.names))
+        befores, before = dense(before, len(self.names))
+        self.words, word = dense(word, len(self.names))
+        order = sorted_by(before, word, second)
+        self.text, second, before, word = text[order], second[order], before[order], word[order]
+        at = np.flatnonzero(changes(before, word, second))
+        self.sizes = np.diff(np.append(at, len(order)))
+        self.n = np.add.reduceat((self.flags & 1)[self.text].astype(float), at)
+        self.second, self.seconds, before, word = second[at], seconds, before[at], word[at]
+        new = changes(before, word)
+        self.single = np.cumsum(new) - 1
+        self.before, self.befores, self.word = before[new], befores, word[new]
         self.tables = np.minimum(self.n, 1)
-        self.single_n = np.bincount(self.single, self.tables, len(at))
+        self.single_n = np.bincount(self.single, self.tables, len(self.word))
         self.single_tables = np.minimum(self.single_n, 1)
-        self.means = [np.zeros(len(self.n)), np.zeros(len(at)), np.zeros(len(at))]
-        self.codes = code[at]
+
+    def open(self) -> None:
+        """Prepare for sweeps."""
+        before = self.before[self.single]
+        order = sorted_by(before, self.second)
+        new = changes(before[order], self.second[order])
+        self.pair = np.empty(len(order), np.int64)
+        self.pair[order] = np.cumsum(new) - 1
+        self.pairs = np.count_nonzero(new)
+        # Only words that occur again can have more than one table.
+        self.again = np.flatnonzero(self.n > 1)
+        hashes, befores = self.names[self.words], self.names[self.befores]
+        pair = mix(self.names[self.seconds[self.second[self.again]]] * _PAIR_BASE + befores[before[self.again]])
+        self.seeds = mix(pair) + hashes[self.word[self.single[self.again]]]
+        self.single_seeds = mix(befores)[self.before] + hashes[self.word]
+        self.means = [np.zeros(len(x)) for x in (self.n, self.word, self.word)]
 
     def chances(self, known: np.ndarray, rare: pa.Table, column: str) -> np.ndarray:
         """The word model's probability of each word after one word.
 
         ``known`` has those of the numbered words and that of an unknown word, ``rare`` those of words without a number.
         """
-        out = known[self.codes]
+        out = known[np.minimum(self.words, self.numbered)]
         if len(rare):
             words = rare.column("word").to_numpy().view(np.uint64)
             order = np.argsort(words)
-            asked = np.flatnonzero(self.codes == len(known) - 1)
-            place = order[np.minimum(np.searchsorted(words[order], self.word[asked]), len(words) - 1)]
-            hit = words[place] == self.word[asked]
+            asked = np.flatnonzero(self.words >= self.numbered)
+            hashes = self.names[self.words[asked]]
+            place = order[np.minimum(np.searchsorted(words[order], hashes), len(words) - 1)]
+            hit = words[place] == hashes
             out[asked[hit]] = rare.column(column).to_numpy()[place[hit]]
-        return out
+        return out[self.word]
 
     def customers(self) -> tuple[np.ndarray, np.ndarray]:
         """Words and the tables that send them to the word model."""
-        at, number = classes(self.word)
-        n = np.bincount(number, self.single_tables, len(at))
-        return self.word[at][n > 0], n[n > 0]
+        n = np.bincount(self.word, self.single_tables, len(self.words))
+        return self.names[self.words[n > 0]], n[n > 0]
 
     def _single(self, n: np.ndarray, tables: np.ndarray, discount: float, parent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probabilities after one word, and the weight of a new table there."""
-        fresh = STRENGTH + discount * np.bincount(self.before, tables, self.befores)
-        room = STRENGTH + np.bincount(self.before, n, self.befores)
+        fresh = STRENGTH + discount * np.bincount(self.before, tables, len(self.befores))
+        room = STRENGTH + np.bincount(self.before, n, len(self.befores))
         return (n - discount * tables) / room[self.before] + (fresh / room)[self.before] * parent, fresh[self.before] * parent
 
     def sweep(self, parent: np.ndarray, discounts: tuple[float, float], number: int, share: float) -> None:
@@ -283,7 +323,7 @@ class Restaurants:
         room = STRENGTH + np.bincount(self.pair, self.n, self.pairs)
         back = (STRENGTH + of_two * np.bincount(self.pair, tables, self.pairs)) / room
         chance = (self.n - of_two * tables) / room[self.pair] + back[self.pair] * one[self.single]
-        return np.bincount(self.text, np.log10(chance)[self.triple], len(self.ids))
+        return np.bincount(self.text, np.repeat(np.log10(chance), self.sizes), len(self.ids))
 
 
 class DealtContexts:
@@ -319,13 +359,14 @@ class DealtContexts:
         known = spark.sparkContext.broadcast([numbers.value.chances(*x) for x in chances])
         rare = self.rare
         for k, (words, _) in enumerate(chances):
-            rare = rare.join(words.select("word", F.col("chance").alias(f"chance{k}")), "word")
+            rare = rare.join(words.where(~numbers.value.has("uses")).select("word", F.col("chance").alias(f"chance{k}")), "word")
 
         def seated(dealt: pa.Table, rare: pa.Table) -> pa.Table:
             if not len(dealt):
                 return result(None, [])
             found = Restaurants(dealt, numbers.value.words)
             parents = [found.chances(x, rare, f"chance{k}") for k, x in enumerate(known.value)]
+            found.open()
             for number, share in enumerate(shares):
                 found.sweep(parents[0], discounts, number, share)
             return result(found, parents)
@@ -344,8 +385,9 @@ class DealtContexts:
     def scores(self, chances: list[tuple[DataFrame, float]], discounts: tuple[float, float], shares: list[float]) -> DataFrame:
         """Log10 probabilities of all texts, in parts: doc_id and score. ``chances`` are those for the sweeps and those after them."""
         def result(found: Restaurants | None, parents: list[np.ndarray]) -> pa.Table:
-            ids, scores, none = (found.ids, found.scores(parents[1], discounts), found.flags & 2 > 0) if found else (np.zeros(0, np.int64), np.zeros(0), None)
-            return pa.table({"doc_id": pa.array(ids, mask=none), "score": scores})
+            if not found:
+                return pa.table({"doc_id": np.zeros(0, np.int64), "score": np.zeros(0)})
+            return pa.table({"doc_id": pa.array(found.ids, mask=found.flags & 2 > 0), "score": found.scores(parents[1], discounts)})
 
         rows = self._seated(False, chances, discounts, shares, result, "doc_id long, score double")
         return self.keep(rows.groupBy("doc_id").agg(F.sum("score").alias("score")))

@@ -279,16 +279,18 @@ def score(docs: DataFrame, training: Column, sweeps: int = SWEEPS, numbered: int
 
     def word_model(customers: DataFrame) -> tuple[DataFrame, float]:
         """Probabilities of the known words and of any other, given the words that contexts ask for."""
-        customers = keep(counts.select("word", "spelled").join(customers, "word").select(F.col("spelled").alias("word"), "n"))
+        customers = keep(counts.select("word", "spelled", F.col("n").alias("uses")).join(customers, "word")
+                         .select(F.col("spelled").alias("word"), "n", "uses"))
         model = sample(customers, sweeps)
         shipped = spark.sparkContext.broadcast(model)
 
         def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, whole in slices(batches, "word"):
                 chances = 10.0 ** shipped.value.log10(whole, batch.column("n").to_numpy())
-                yield pa.RecordBatch.from_arrays([pa.array(word_hashes(whole).view(np.int64)), pa.array(chances)], ["word", "chance"])
+                yield pa.RecordBatch.from_arrays([pa.array(word_hashes(whole).view(np.int64)), pa.array(chances), batch.column("uses")],
+                                                 ["word", "chance", "uses"])
 
-        return keep(customers.mapInArrow(rate, "word long, chance double")), 10.0 ** model.unknown()
+        return keep(customers.mapInArrow(rate, "word long, chance double, uses long")), 10.0 ** model.unknown()
 
     table = Numbers(counts, numbered)
     numbers = spark.sparkContext.broadcast(table)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from dropscope.llm import contexts, scoring
+from dropscope.llm import contexts, dealt, scoring
 from dropscope.session import checkpoint_root
 
 
@@ -65,3 +66,12 @@ def test_seating_within_tasks_and_across_them_gives_equal_scores_and_stores_no_s
     for key, row in within.items():
         assert all(abs(row[c] - across[key][c]) < 1e-9 for c in ("n_tokens", "n_known", "base_score", "score"))
     assert run(sweeps=2)[1] == tables
+
+
+def test_rows_are_sorted_alike_whether_or_not_their_columns_fit_one_number():
+    rng = np.random.default_rng(3)
+    columns = [rng.integers(0, 4, 200) for _ in range(3)]
+    for factor in (1, 1 << 30):
+        order = dealt.sorted_by(*(x * factor for x in columns))
+        rows = np.stack(columns, axis=1)[order].tolist()
+        assert rows == sorted(rows)
