@@ -27,7 +27,8 @@ HELD_WORDS = 1 << 20
 BUCKET_WORDS, LEAST_BUCKETS = 1 << 20, 32
 
 _PAIR_BASE = np.uint64(0x9E3779B97F4A7C15)
-_DEALT = "bucket long, docs binary, size long, codes binary, rare binary"
+_TRAINING = np.uint32(1 << 31)
+_DEALT = "bucket long, block long, size long, codes binary, rare binary"
 
 
 class Numbers:
@@ -55,7 +56,10 @@ class Numbers:
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """The numbers of words; those without one get the number after the last."""
-        at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
+        # Looking words up in their order is faster, since neighbours lie in the same part of the table.
+        order, at = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        at[order] = np.searchsorted(self.sorted, hashes[order])
+        at = np.minimum(at, len(self.sorted) - 1)
         return np.where(self.sorted[at] == hashes, self.order[at], len(self.words)).astype(np.uint32)
 
     def has(self, uses: str) -> Column:
@@ -72,20 +76,26 @@ class Numbers:
 
 def pack(columns: np.ndarray) -> bytes:
     """Compress rows of 32-bit numbers, the bytes of equal weight side by side."""
-    planes = np.ascontiguousarray(columns).view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)
-    return pa.Codec("zstd", 1).compress(planes.tobytes(), asbytes=True)
+    planes = np.empty((len(columns), 4, columns.shape[1]), np.uint8)
+    for k in range(4):
+        planes[:, k] = columns >> np.uint32(8 * k)
+    return pa.Codec("zstd", 1).compress(planes, asbytes=True)
 
 
 def unpack(data: bytes, rows: int, size: int) -> np.ndarray:
     planes = np.frombuffer(pa.Codec("zstd").decompress(data, rows * size * 4), np.uint8).reshape(rows, 4, size)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint32)[:, :, 0]
+    out = planes[:, 3].astype(np.uint32)
+    for k in (2, 1, 0):
+        out <<= np.uint32(8)
+        out |= planes[:, k]
+    return out
 
 
 def numbered_texts(docs: DataFrame, training: Column, numbers: Broadcast) -> DataFrame:
     """The words of all texts as numbers, many texts a row, given ``Numbers``.
 
     ids, flags (1: training text, 2: without an id) and sizes are those of the texts, rare
-    has the hashes of words without a number.
+    has the hashes of words without a number. ``block`` tells the rows apart once they are written.
     """
     def row(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         ids, flags, sizes, hashes = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -113,17 +123,19 @@ def numbered_texts(docs: DataFrame, training: Column, numbers: Broadcast) -> Dat
             yield row(held)
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-            .mapInArrow(encode, "ids binary, flags binary, sizes binary, rare binary, codes binary"))
+            .mapInArrow(encode, "ids binary, flags binary, sizes binary, rare binary, codes binary")
+            .select(F.monotonically_increasing_id().alias("block"), "*"))
 
 
 def read_texts(batches: Iterator[pa.RecordBatch], numbered: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """ids, flags, sizes, words and rare of each row of ``numbered_texts``; from ``numbered`` on, words are places in rare."""
+    """block, ids, flags, sizes, words and rare of each row of ``numbered_texts``; from ``numbered`` on, words are places in rare."""
     for batch in batches:
-        for ids, flags, sizes, rare, codes in zip(*batch.columns, strict=True):
+        for block, ids, flags, sizes, rare, codes in zip(*batch.columns, strict=True):
             sizes, rare = np.frombuffer(sizes.as_buffer(), np.int64), np.frombuffer(rare.as_buffer(), np.uint64)
-            words = unpack(codes.as_buffer(), 1, int(sizes.sum()))[0].copy()
+            words = unpack(codes.as_buffer(), 1, int(sizes.sum()))[0]
             words[words == numbered] += np.arange(len(rare), dtype=np.uint32)
-            yield np.frombuffer(ids.as_buffer(), np.int64), np.frombuffer(flags.as_buffer(), np.uint8), sizes, words, rare
+            yield (block.as_py(), np.frombuffer(ids.as_buffer(), np.int64), np.frombuffer(flags.as_buffer(), np.uint8),
+                   sizes, words, rare)
 
 
 class Dealer:
@@ -134,10 +146,10 @@ class Dealer:
         self.numbers, self.common = numbers, common
         self.buckets = max(LEAST_BUCKETS, tokens // BUCKET_WORDS)
 
-    def _placed(self, batches: Iterator[pa.RecordBatch], train: bool) -> Iterator[tuple[np.ndarray, ...]]:
-        """Of each row: ids, flags, hashes by number, bucket of each word, and its text, the two words before it and itself."""
+    def _placed(self, batches: Iterator[pa.RecordBatch], train: bool, part: int = 0, parts: int = 1) -> Iterator[tuple[np.ndarray, ...]]:
+        """Of each row: block, flags, hashes by number, bucket of each word, and its text, the two words before it and itself."""
         known = self.numbers.value.words
-        for ids, flags, sizes, words, rare in read_texts(batches, len(known)):
+        for block, _, flags, sizes, words, rare in read_texts(batches, len(known)):
             names = np.append(known, rare)
             first = np.cumsum(sizes) - sizes
             before = np.append(np.uint32(0), words[:-1])
@@ -149,30 +161,30 @@ class Dealer:
             if len(self.common):
                 bucket[np.isin(names, self.common)] = -1
             bucket = bucket[before]
-            kept = bucket >= 0
+            kept = (bucket >= 0) & (bucket % parts == part)
             if train:
                 kept &= (flags & 1)[text] > 0
-            yield ids, flags, names, bucket[kept], np.stack([text[kept], second[kept], before[kept], words[kept]])
+            yield block, flags, names, bucket[kept], np.stack([text[kept], second[kept], before[kept], words[kept]])
 
-    def dealt(self, texts: DataFrame, train: bool) -> DataFrame:
-        """A row for each bucket and row of texts; only training texts if ``train``."""
+    def dealt(self, texts: DataFrame, train: bool, part: int = 0, parts: int = 1) -> DataFrame:
+        """A row for each bucket and row of texts; only training texts if ``train``, and one bucket in ``parts``."""
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbered = len(self.numbers.value.words)
-            for ids, flags, names, bucket, columns in self._placed(batches, train):
+            for block, flags, names, bucket, columns in self._placed(batches, train, part, parts):
                 order = np.argsort(bucket.astype(np.min_scalar_type(self.buckets)), kind="stable")
-                bucket, columns = bucket[order], columns[:, order]
-                cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket)).tolist()
+                bucket, columns = bucket[order], np.stack([x[order] for x in columns])
+                cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+                text, words = columns[0], columns[1:]
+                # From one text to the next, beginning anew in each bucket.
+                steps = np.diff(text, prepend=np.uint32(0))
+                steps[cuts[:-1]] = text[cuts[:-1]] + 1
+                codes = np.stack([steps | (flags & 1).astype(np.uint32)[text] << np.uint32(31), *np.minimum(words, np.uint32(numbered))])
                 out = []
-                for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-                    part = columns[:, start:end]
-                    new = changes(part[0])
-                    own = part[0][new]
-                    words = part[1:]
-                    out.append((int(bucket[start]), ids[own].tobytes() + flags[own].tobytes(), end - start,
-                                pack(np.vstack([new, np.minimum(words, numbered)]).astype(np.uint32)),
-                                names[words[words >= numbered]].tobytes()))
+                for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+                    own = words[:, start:end]
+                    out.append((int(bucket[start]), block, end - start, pack(codes[:, start:end]), names[own[own >= numbered]].tobytes()))
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], ["bucket", "docs", "size", "codes", "rare"])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], ["bucket", "block", "size", "codes", "rare"])
 
         return texts.mapInArrow(deal, _DEALT)
 
@@ -209,7 +221,8 @@ def sorted_by(*columns: np.ndarray) -> np.ndarray:
         return np.lexsort(columns[::-1])
     key = columns[0].astype(np.int64)
     for column, width in zip(columns[1:], bits[1:], strict=True):
-        key = key << width | column
+        key <<= width
+        key |= column
     return np.argsort(key)
 
 
@@ -218,39 +231,52 @@ class Restaurants:
 
     def __init__(self, rows: pa.Table, words: np.ndarray):
         """``words`` has the hashes of the numbered words."""
-        texts, parts, rare, ids, flags = 0, [], [], [], []
-        for docs, size, data, others in zip(*(rows.column(c) for c in ("docs", "size", "codes", "rare")), strict=True):
-            part = unpack(data.as_buffer(), 4, size.as_py()).copy()
-            part[0] = np.cumsum(part[0]) - 1 + texts
-            docs = docs.as_py()
-            ids.append(np.frombuffer(docs, np.int64, len(docs) // 9))
-            flags.append(np.frombuffer(docs, np.uint8, offset=len(docs) // 9 * 8))
+        sizes = rows.column("size").to_numpy()
+        text, second, before, word = columns = [np.empty(sizes.sum(), np.uint32) for _ in range(4)]
+        texts, ends, rare, training = 0, np.cumsum(sizes), [], []
+        #: Of each block, the steps from one text that has words here to the next.
+        self.blocks, self.steps = rows.column("block").to_numpy(), []
+        for size, end, data, others in zip(sizes, ends, rows.column("codes"), rows.column("rare"), strict=True):
+            part = unpack(data.as_buffer(), 4, int(size))
+            steps = part[0] & ~_TRAINING
+            new = steps > 0
+            training.append(part[0][new] >= _TRAINING)
+            self.steps.append(steps[new])
+            part[0] = np.cumsum(new) - 1 + texts
             rare.append(np.frombuffer(others.as_buffer(), np.uint64))
-            parts.append(part)
-            texts += len(ids[-1])
-        self.ids, self.flags = np.concatenate(ids), np.concatenate(flags)
+            texts += len(training[-1])
+            for column, values in zip(columns, part, strict=True):
+                column[end - size:end] = values
+        training = np.concatenate(training)
         # Words without a number get one that holds within the bucket.
         rare, place = np.unique(np.concatenate(rare), return_inverse=True)
         done = 0
-        for part in parts:
-            other = part[1:] == len(words)
-            count = np.count_nonzero(other)
-            part[1:][other] += place[done:done + count].astype(np.uint32)
-            done += count
-        text, second, before, word = np.concatenate(parts, axis=1)
-        del parts, part
+        for size, end in zip(sizes, ends, strict=True):
+            for column in columns[1:]:
+                own = column[end - size:end]
+                other = own == len(words)
+                count = np.count_nonzero(other)
+                own[other] += place[done:done + count].astype(np.uint32)
+                done += count
+        del columns, own, part, values, column
         self.numbered, self.names = len(words), np.append(words, rare)
         seconds, second = dense(second, len(self.names))
         befores, before = dense(before, len(self.names))
         self.words, word = dense(word, len(self.names))
         order = sorted_by(before, word, second)
-        self.text, second, before, word = text[order], second[order], before[order], word[order]
+        # One after another, so that each column is held twice only for a moment.
+        self.text = text[order]
+        del text
+        second = second[order]
+        before = before[order]
+        word = word[order]
         at = np.flatnonzero(changes(before, word, second))
-        self.sizes = np.diff(np.append(at, len(order)))
-        self.n = np.add.reduceat((self.flags & 1)[self.text].astype(float), at)
+        self.sizes = np.diff(np.append(at, len(order))).astype(np.int32)
+        del order
+        self.n = np.add.reduceat(training[self.text], at, dtype=np.int32)
         self.second, self.seconds, before, word = second[at], seconds, before[at], word[at]
         new = changes(before, word)
-        self.single = np.cumsum(new) - 1
+        self.single = np.cumsum(new, dtype=np.int32) - 1
         self.before, self.befores, self.word = before[new], befores, word[new]
         self.tables = np.minimum(self.n, 1)
         self.single_n = np.bincount(self.single, self.tables, len(self.word))
@@ -261,8 +287,8 @@ class Restaurants:
         before = self.before[self.single]
         order = sorted_by(before, self.second)
         new = changes(before[order], self.second[order])
-        self.pair = np.empty(len(order), np.int64)
-        self.pair[order] = np.cumsum(new) - 1
+        self.pair = np.empty(len(order), np.int32)
+        self.pair[order] = np.cumsum(new, dtype=np.int32) - 1
         self.pairs = np.count_nonzero(new)
         # Only words that occur again can have more than one table.
         self.again = np.flatnonzero(self.n > 1)
@@ -315,15 +341,18 @@ class Restaurants:
             for mean, now in zip(self.means, (self.tables, self.single_n, self.single_tables), strict=True):
                 mean += share * now
 
-    def scores(self, parent: np.ndarray, discounts: tuple[float, float]) -> np.ndarray:
-        """Of each text, the log10 probability of its words here by the mean seating, given ``parent``."""
+    def scores(self, parent: np.ndarray, discounts: tuple[float, float]) -> list[np.ndarray]:
+        """Of each block's texts, the log10 probability of their words here by the mean seating, given ``parent``."""
         of_two, of_one = discounts
         tables, single_n, single_tables = self.means
         one, _ = self._single(single_n, single_tables, of_one, parent)
         room = STRENGTH + np.bincount(self.pair, self.n, self.pairs)
         back = (STRENGTH + of_two * np.bincount(self.pair, tables, self.pairs)) / room
-        chance = (self.n - of_two * tables) / room[self.pair] + back[self.pair] * one[self.single]
-        return np.bincount(self.text, np.repeat(np.log10(chance), self.sizes), len(self.ids))
+        chance = back[self.pair]
+        chance *= one[self.single]
+        chance += (self.n - of_two * tables) / room[self.pair]
+        cuts = np.cumsum([len(x) for x in self.steps])
+        return np.split(np.bincount(self.text, np.repeat(np.log10(chance), self.sizes), cuts[-1]), cuts[:-1])
 
 
 class DealtContexts:
@@ -353,11 +382,12 @@ class DealtContexts:
         return found.where("NOT size").select("word", "n"), [sizes.get(k, 0) for k in range(4)]
 
     def _seated(self, train: bool, chances: list[tuple[DataFrame, float]], discounts: tuple[float, float],
-                shares: list[float], result: Callable[[Restaurants, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
+                shares: list[float], result: Callable[[Restaurants, list[np.ndarray]], pa.Table], schema: str,
+                part: int = 0, parts: int = 1) -> DataFrame:
         """Seat all buckets by the first of ``chances`` (words and the chance of an unknown one), then take each one's ``result``."""
         numbers, spark = self.dealer.numbers, self.rare.sparkSession
         known = spark.sparkContext.broadcast([numbers.value.chances(*x) for x in chances])
-        rare = self.rare
+        rare = self.rare.where(F.col("bucket") % parts == part)
         for k, (words, _) in enumerate(chances):
             rare = rare.join(words.where(~numbers.value.has("uses")).select("word", F.col("chance").alias(f"chance{k}")), "word")
 
@@ -371,7 +401,7 @@ class DealtContexts:
                 found.sweep(parents[0], discounts, number, share)
             return result(found, parents)
 
-        return self.dealer.dealt(self.texts, train).groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInArrow(seated, schema)
+        return self.dealer.dealt(self.texts, train, part, parts).groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInArrow(seated, schema)
 
     def customers(self, words: DataFrame, unknown: float, discounts: tuple[float, float], shares: list[float]) -> DataFrame:
         """The words that contexts ask for after a sweep for each of ``shares``: word and n."""
@@ -379,15 +409,33 @@ class DealtContexts:
             asked, n = found.customers() if found else (np.zeros(0, np.uint64), np.zeros(0))
             return pa.table({"word": asked.view(np.int64), "n": n.astype(np.int64)})
 
-        rows = self._seated(True, [(words, unknown)], discounts, shares, result, "word long, n long")
+        # Means are only needed for scores.
+        rows = self._seated(True, [(words, unknown)], discounts, [0.0] * len(shares), result, "word long, n long")
         return self.keep(rows.groupBy("word").agg(F.sum("n").alias("n")))
 
     def scores(self, chances: list[tuple[DataFrame, float]], discounts: tuple[float, float], shares: list[float]) -> DataFrame:
-        """Log10 probabilities of all texts, in parts: doc_id and score. ``chances`` are those for the sweeps and those after them."""
-        def result(found: Restaurants | None, parents: list[np.ndarray]) -> pa.Table:
-            if not found:
-                return pa.table({"doc_id": np.zeros(0, np.int64), "score": np.zeros(0)})
-            return pa.table({"doc_id": pa.array(found.ids, mask=found.flags & 2 > 0), "score": found.scores(parents[1], discounts)})
+        """Log10 probabilities of all texts, in parts: doc_id and score. ``chances`` are those for the sweeps and those after them.
 
-        rows = self._seated(False, chances, discounts, shares, result, "doc_id long, score double")
-        return self.keep(rows.groupBy("doc_id").agg(F.sum("score").alias("score")))
+        A bucket gives one row for each block of texts, whose texts' parts are then added up together. Buckets are
+        dealt in two halves, one after the other, so only one of them is on disk at a time.
+        """
+        def result(found: Restaurants | None, parents: list[np.ndarray]) -> pa.Table:
+            blocks, steps, parts = (found.blocks, found.steps, found.scores(parents[1], discounts)) if found else (np.zeros(0, np.int64), [], [])
+            return pa.table({"block": blocks, "size": pa.array([len(x) for x in parts], pa.int64()),
+                             "steps": pa.array([pack(x[None]) for x in steps], pa.binary()),
+                             "scores": pa.array([x.tobytes() for x in parts], pa.binary())})
+
+        def add(texts: pa.Table, parts: pa.Table) -> pa.Table:
+            ids = np.frombuffer(texts.column("ids")[0].as_buffer(), np.int64)
+            flags = np.frombuffer(texts.column("flags")[0].as_buffer(), np.uint8)
+            total = np.zeros(len(ids))
+            for size, steps, scores in zip(*(parts.column(c) for c in ("size", "steps", "scores")), strict=True):
+                at = np.cumsum(unpack(steps.as_buffer(), 1, size.as_py())[0], dtype=np.int64) - 1
+                total[at] += np.frombuffer(scores.as_buffer(), np.float64)
+            return pa.table({"doc_id": pa.array(ids, mask=flags & 2 > 0), "score": total})
+
+        schema = "block long, size long, steps binary, scores binary"
+        texts = self.texts.select("block", "ids", "flags").groupBy("block")
+        halves = [self._seated(False, chances, discounts, shares, result, schema, part, 2).groupBy("block") for part in range(2)]
+        first, second = (self.keep(texts.cogroup(rows).applyInArrow(add, "doc_id long, score double")) for rows in halves)
+        return first.unionByName(second)

@@ -22,7 +22,7 @@ speller is a table of fixed size whatever the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import count
 
 import numpy as np
@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropscope.llm.contexts import Contexts, discount_of, grams
-from dropscope.llm.dealt import NUMBERED, Dealer, DealtContexts, Numbers, numbered_texts, read_texts
+from dropscope.llm.dealt import NUMBERED, Dealer, DealtContexts, Numbers, changes, numbered_texts, read_texts
 from dropscope.llm.language import held_out
 from dropscope.llm.seating import STRENGTH, seat
 from dropscope.llm.steps import written
@@ -91,17 +91,20 @@ class Speller:
 def spelling(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The cells of the speller's table that each word uses, where each word begins, and its bytes' shares."""
     data, bounds = byte_view(column)
-    sizes = np.diff(bounds) + 1
-    begin = np.cumsum(sizes) - sizes
-    symbols = np.full(len(data) + len(sizes), END, np.int64)
-    place = np.arange(len(data)) + np.repeat(np.arange(len(sizes)), np.diff(bounds))
-    symbols[place] = _SYMBOL[data]
-    depth = np.arange(len(symbols)) - np.repeat(begin, sizes)
-    cells = symbols.copy()
+    ends = bounds[1:] + np.arange(len(column))
+    begin = np.append(0, ends[:-1] + 1)
+    letter = np.ones(len(data) + len(column), bool)
+    letter[ends] = False
+    symbols = np.full(len(letter) + ORDER - 1, END, np.int32)
+    symbols[ORDER - 1:][letter] = _SYMBOL[data]
+    cells = symbols[ORDER - 1:].copy()
     for back in range(1, ORDER):
-        before = np.full(len(symbols), END, np.int64)
-        before[back:] = symbols[:-back]
-        cells += np.where(depth >= back, before, END) * SYMBOLS ** back
+        before = symbols[ORDER - 1 - back:-back].copy()
+        # The symbol right before a word is the end of the last one; those before that are none of its own.
+        for depth in range(back - 1):
+            at = begin + depth
+            before[at[at < len(before)]] = END
+        cells += before * np.int32(SYMBOLS ** back)
     shares = np.concatenate([[0], np.cumsum(_SHARE[data])])
     return cells, begin, shares[bounds[1:]] - shares[bounds[:-1]]
 
@@ -136,7 +139,12 @@ class WordModel:
         """Tables and parent probabilities of known words in one sweep."""
         spelled = sweep.scale * spelling_chances(column, sweep.letters)
         fresh = (STRENGTH + self.discount * sweep.tables) * spelled
-        return seat(counts, fresh, self.discount, word_hashes(column) + np.uint64(sweep.number)), spelled
+        tables = np.minimum(counts, 1).astype(float)
+        # Only words with more customers can have more than one table.
+        some = np.flatnonzero(counts > 1)
+        seeds = word_hashes(column.take(pa.array(some))) + np.uint64(sweep.number)
+        tables[some] = seat(counts[some], fresh[some], self.discount, seeds)
+        return tables, spelled
 
     def log10(self, column: pa.Array, counts: np.ndarray) -> np.ndarray:
         """Average probability of known words, given how often they occur in training."""
@@ -165,7 +173,9 @@ def count_words(docs: DataFrame) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, whole in slices(batches):
             words = split_words(whole, lower=True)
-            _, where, uses = np.unique(words.hashes, return_index=True, return_counts=True)
+            order = np.argsort(words.hashes)
+            at = np.flatnonzero(changes(words.hashes[order]))
+            where, uses = order[at], np.diff(np.append(at, len(order)))
             raw = byte_view(whole)[0].tobytes().lower()
             spelled = [raw[i:j] for i, j in zip(words.starts[where].tolist(), words.ends[where].tolist())] + [b""]
             yield pa.RecordBatch.from_arrays([pa.array(spelled, pa.binary()).cast(pa.string()),
@@ -181,21 +191,21 @@ def sample(words: DataFrame, sweeps: int = SWEEPS, kept: int = KEPT) -> WordMode
                      F.count_if(F.col("n") == 2)).first()
     once, twice = sums[2], sums[3]
     model = WordModel(sums[0], sums[1], min(0.95, max(0.05, once / max(1, once + 2 * twice))))
-    speller, tables = Speller(), float(sums[1])
+    speller = Speller()
+    sweep = _scaled(words, model, Sweep(0, speller.log_table(), float(sums[1])))
     for number in range(sweeps):
-        sweep = _scaled(words, model, Sweep(number, speller.log_table(), tables))
         shipped = spark.sparkContext.broadcast((model, sweep))
 
         def refill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model, sweep = shipped.value
+            letters, total = np.zeros(SYMBOLS ** ORDER), 0.0
             for batch, whole in slices(batches, "word"):
                 seated, _ = model.seated(whole, batch.column("n").to_numpy(), sweep)
                 cells, begin, _ = spelling(whole)
-                weights = np.repeat(seated, np.diff(np.append(begin, len(cells))))
-                used, each = np.unique(cells, return_inverse=True)
-                letters = np.bincount(each, weights)
-                yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(letters, seated.sum()))],
-                                                 ["cell", "n"])
+                letters += np.bincount(cells, np.repeat(seated, np.diff(np.append(begin, len(cells)))), len(letters))
+                total += seated.sum()
+            used = np.flatnonzero(letters)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(letters[used], total))], ["cell", "n"])
 
         # At most 48**3 cells, however large the corpus.
         found = words.mapInArrow(refill, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
@@ -204,9 +214,11 @@ def sample(words: DataFrame, sweeps: int = SWEEPS, kept: int = KEPT) -> WordMode
         customers[cells[cells >= 0]] = counts[cells >= 0]
         tables = float(counts[cells < 0].sum())
         speller.sweep(customers, number)
-        if number >= sweeps - kept:
-            model.sweeps.append(_scaled(words, model, Sweep(number, speller.log_table(), tables)))
         shipped.destroy()
+        # The next sweep starts from what this one leaves.
+        sweep = _scaled(words, model, Sweep(number + 1, speller.log_table(), tables))
+        if number >= sweeps - kept:
+            model.sweeps.append(replace(sweep, number=number))
     return model
 
 
@@ -230,7 +242,7 @@ def plain_scores(texts: DataFrame, numbers: Broadcast, counts: DataFrame, tokens
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.append(numbers.value.counts, 0)
         weights = np.append(np.log10((counts[:-1] + 0.1) / floor), 0.0)
-        for ids, flags, sizes, words, rare in read_texts(batches, len(counts) - 1):
+        for _, ids, flags, sizes, words, rare in read_texts(batches, len(counts) - 1):
             text = np.repeat(np.arange(len(sizes)), sizes)
             others = text[words >= len(counts) - 1]
             words = np.minimum(words, len(counts) - 1)

@@ -75,3 +75,20 @@ def test_rows_are_sorted_alike_whether_or_not_their_columns_fit_one_number():
         order = dealt.sorted_by(*(x * factor for x in columns))
         rows = np.stack(columns, axis=1)[order].tolist()
         assert rows == sorted(rows)
+
+
+def test_scores_leave_a_bucket_as_one_row_for_many_texts_and_half_the_buckets_are_dealt_at_once(spark, monkeypatch):
+    given, seated = [], dealt.DealtContexts._seated
+
+    def watched(self, train, *rest):
+        rows = seated(self, train, *rest)
+        if not train:
+            given.append(rows)
+        return rows
+
+    monkeypatch.setattr(dealt.DealtContexts, "_seated", watched)
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{rng.randrange(90)}" for _ in range(40))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert scoring.score(docs, F.col("doc_id") % 5 > 0, sweeps=1).count() == 60
+    assert len(given) == 2 and all(0 < part.count() < dealt.LEAST_BUCKETS for part in given)
